@@ -185,3 +185,111 @@ def read_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def footprint_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry history as validity intervals per occurrence."""
     return fp.footprint_history(tb.read_footprints_table(spark, data_dir))
+
+
+def resolve_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruction parameters per survey: general values overridden by the survey kind's section."""
+    from lodforge.operators import surveys as sv
+    return sv.resolve_parameters(tb.read_run_params(spark, data_dir), tb.read_point_sources(spark, data_dir))
+
+
+def point_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed survey file with point count, bounds and acquisition year."""
+    from lodforge.operators import surveys as sv
+    return sv.point_file_catalog(tb.read_point_sources(spark, data_dir), tb.read_points_table(spark, data_dir))
+
+
+def ingest_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every survey file and write the kept points partitioned by survey.
+
+    The no-data points go to a quarantine table beside them; the report per file is returned.
+    """
+    from lodforge.operators import surveys as sv
+    from lodforge.session import new_work_dir
+    points = tb.read_points_table(spark, data_dir)
+    out = new_work_dir(spark, "ingest")
+    sv.kept_points(points).write.mode("overwrite").partitionBy("source").parquet(f"{out}/points")
+    points.filter(F.col("z") == F.lit(cr.NODATA_Z)).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return sv.ingest_report(points, tb.read_point_sources(spark, data_dir))
+
+
+def approx_ground_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quick per-survey ground level with an approximate percentile."""
+    from lodforge.operators import surveys as sv
+    return _ident(sv.approx_ground(CropStage(spark, data_dir).crops))
+
+
+def approx_roof_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quick roof height quantiles per building and survey."""
+    from lodforge.operators import surveys as sv
+    return _ident(sv.approx_roof(CropStage(spark, data_dir).crops))
+
+
+def approx_tile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct filled 0.5 m cells per tile and survey."""
+    from lodforge.operators import surveys as sv
+    return sv.approx_tile_coverage(tb.read_points_table(spark, data_dir))
+
+
+def survey_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tile and survey: buildings covered, usable and chosen, mean density and no-data share."""
+    s = CropStage(spark, data_dir)
+    tiles = fp.assign_tiles(s.buildings).select("bid", "tile_x", "tile_y")
+    dens = cov.point_density(s.buildings, s.metrics, s.names)
+    cand = s.candidates.select("bid", "source", "usable", "fraction", "inside_points")
+    chosen = s.choice.select("bid", F.col("source").alias("chosen_source"))
+    per = (
+        cand.join(dens, ["bid", "source"]).join(chosen, "bid", "left").join(tiles, "bid")
+        .withColumn("has_cells", F.col("fraction").isNotNull())
+    )
+    agg = per.groupBy("tile_x", "tile_y", "source").agg(
+        F.count_if("has_cells").alias("buildings"),
+        F.count_if(F.col("has_cells") & (F.col("inside_points") > 0)).alias("covered"),
+        F.count_if(F.col("has_cells") & F.col("usable")).alias("usable"),
+        F.count_if(F.col("has_cells") & (F.col("chosen_source") == F.col("source"))).alias("chosen"),
+        F.avg(F.when(F.col("has_cells"), F.col("density"))).alias("mean_density"),
+        F.avg(F.when(F.col("has_cells"), F.col("fraction"))).alias("mean_fraction"),
+    )
+    return agg
+
+
+def change_report_by_tile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tile and lidar survey: buildings compared with DIM and how many changed."""
+    s = CropStage(spark, data_dir)
+    tiles = fp.assign_tiles(s.buildings).select("bid", "tile_x", "tile_y")
+    agg = s.change.join(tiles, "bid").groupBy("tile_x", "tile_y", "lidar_source").agg(
+        F.count_if(F.col("changed").isNotNull()).alias("compared"),
+        F.count_if(F.col("changed")).alias("changed"),
+    )
+    return agg.withColumn("share", F.when(F.col("compared") > 0, F.col("changed") / F.col("compared")))
+
+
+def tree_ground_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree register with ground heights filled from survey ground points and size checks."""
+    from lodforge.operators import trees as tr
+    return tr.tree_ground_fill(tb.read_tree_instances(spark, data_dir), tb.read_points_table(spark, data_dir))
+
+
+def connected_building_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks of touching buildings: the smallest id of the block and its size."""
+    from lodforge.operators import blocks as bk
+    b = fp.buildings(tb.read_footprints_table(spark, data_dir))
+    return _ident(bk.connected_blocks(b, bk.touching_pairs(b)))
+
+
+def reproject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned footprint vertices in longitude and latitude (EPSG:2154 to EPSG:4326), z untouched."""
+    from lodforge.functions import projection as pj
+    pj.check_pair("EPSG:2154", "EPSG:4326")
+    cur = fp.current_occurrences(tb.read_footprints_table(spark, data_dir))
+    b = fp.buildings(tb.read_footprints_table(spark, data_dir)).select("bid")
+    raw = cur.select(F.col("identificatie").alias("bid"), "rings").join(b, "bid")
+    # cleaned 3D rings: the same cleaning as the 2D outline, keeping z
+    from lodforge.functions.geometry import clean_ring_sql
+    rings = F.expr(f"transform(filter(rings, r -> r IS NOT NULL), r -> {clean_ring_sql('r')})")
+    v = raw.select("bid", F.posexplode(rings).alias("ring_idx", "ring")).select(
+        "bid", "ring_idx", F.posexplode("ring").alias("vertex_idx", "v"))
+    lon, lat = pj.lambert93_to_lonlat(F.col("v.x"), F.col("v.y"))
+    return v.select(
+        F.col("bid").alias("identificatie"), F.col("ring_idx").cast("int"), F.col("vertex_idx").cast("int"),
+        lon.alias("lon"), lat.alias("lat"), F.col("v.z").alias("z"))
