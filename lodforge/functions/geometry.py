@@ -104,3 +104,36 @@ def ring_bounds(ring: str) -> dict[str, Column]:
         "min_y": F.expr(f"array_min(transform({ring}, v -> v.y))"),
         "max_y": F.expr(f"array_max(transform({ring}, v -> v.y))"),
     }
+
+
+def crossing_flag(px: str, py: str, ox: str, oy: str, ax: str = "ax", ay: str = "ay", bx: str = "bx",
+                  by: str = "by") -> Column:
+    """1 when the rightward ray from (px, py) crosses the canonical edge (ax, ay)-(bx, by), else 0.
+
+    The per-row form of :func:`inside_sql`: edges as rows, summed by a plain aggregate, so the test
+    runs in generated code instead of an interpreted lambda.
+    """
+    lx, ly = f"({px} - {ox})", f"({py} - {oy})"
+    lax, lay, lbx, lby = f"({ax} - {ox})", f"({ay} - {oy})", f"({bx} - {ox})", f"({by} - {oy})"
+    cond = (
+        f"{ay} <= {py} AND {py} < {by} AND "
+        f"({lx} - {lax}) * ({lby} - {lay}) < ({ly} - {lay}) * ({lbx} - {lax})"
+    )
+    return F.expr(f"IF({cond}, 1, 0)")
+
+
+def edge_dist2(px: str, py: str, ox: str, oy: str, ax: str = "ax", ay: str = "ay", bx: str = "bx",
+               by: str = "by") -> Column:
+    """Squared distance from (px, py) to the segment (ax, ay)-(bx, by), per row."""
+    lx, ly = f"({px} - {ox})", f"({py} - {oy})"
+    lax, lay = f"({ax} - {ox})", f"({ay} - {oy})"
+    dx, dy = f"({bx} - {ax})", f"({by} - {ay})"
+    ll = f"({dx} * {dx} + {dy} * {dy})"
+    t = f"IF({ll} = 0, 0D, least(1D, greatest(0D, (({lx} - {lax}) * {dx} + ({ly} - {lay}) * {dy}) / {ll})))"
+    ex, ey = f"({lx} - {lax} - {t} * {dx})", f"({ly} - {lay} - {t} * {dy})"
+    return F.expr(f"{ex} * {ex} + {ey} * {ey}")
+
+
+def edge_rows(bld, cols=("bid",)):
+    """One row per building edge: ``cols`` plus ax, ay, bx, by (canonical order)."""
+    return bld.select(*cols, F.explode("edges").alias("e")).select(*cols, "e.ax", "e.ay", "e.bx", "e.by")

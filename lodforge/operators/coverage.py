@@ -96,17 +96,25 @@ def point_density(bld: DataFrame, metrics: DataFrame, names: list[str]) -> DataF
 
 
 def footprint_cells(bld: DataFrame, cell: float = RASTER_CELL) -> DataFrame:
-    """The 0.5 m cells whose centres lie inside each building, with the centre's distance to the outline."""
+    """The 0.5 m cells whose centres lie inside each building, with the centre's distance to the outline.
+
+    Candidate cells of the envelope meet the building's edges as rows; crossings and distances are
+    plain aggregates grouped by cell.
+    """
     c = (
-        bld.select("bid", "edges", "min_x", "max_x", "min_y", "max_y")
+        bld.select("bid", "min_x", "max_x", "min_y", "max_y")
         .withColumn("cx", F.explode(F.sequence(F.floor(F.col("min_x") / cell), F.floor(F.col("max_x") / cell))))
         .withColumn("cy", F.explode(F.sequence(F.floor(F.col("min_y") / cell), F.floor(F.col("max_y") / cell))))
         .withColumn("px", (F.col("cx") + 0.5) * cell)
         .withColumn("py", (F.col("cy") + 0.5) * cell)
     )
+    e = G.edge_rows(bld)
     ox, oy = "min_x", "min_y"
-    c = c.filter(G.inside("edges", "px", "py", ox, oy))
-    return c.select("bid", "cx", "cy", F.sqrt(G.min_dist2("edges", "px", "py", ox, oy)).alias("d_outline"))
+    per = c.join(e, "bid").groupBy("bid", "cx", "cy").agg(
+        F.sum(G.crossing_flag("px", "py", ox, oy)).alias("crossings"),
+        F.min(G.edge_dist2("px", "py", ox, oy)).alias("d2"),
+    )
+    return per.filter((F.col("crossings") % 2) == 1).select("bid", "cx", "cy", F.sqrt("d2").alias("d_outline"))
 
 
 def filled_cells(raster: DataFrame) -> DataFrame:

@@ -42,37 +42,42 @@ def building_cells(bld: DataFrame, cell: float = JOIN_CELL, buffer: float = BUFF
     )
 
 
-def crop_points(points: DataFrame, bld: DataFrame, buffer: float = BUFFER, cell: float = JOIN_CELL,
-                dedupe: bool = True) -> DataFrame:
+def crop_points(points: DataFrame, bld: DataFrame, buffer: float = BUFFER, cell: float = JOIN_CELL) -> DataFrame:
     """Points inside each building or within ``buffer`` metres of its outline.
 
     Returns one row per (building, distinct point) with the point columns plus ``inside`` and
     ``in_buffer`` (outside the building, within ``buffer`` of an exterior or hole edge). A point may
     lie in several buffers but, edges aside, inside one building only. No-data points are dropped and
     identical point rows count once.
+
+    Plan: the points are hash-partitioned on their join cell once. Removing repeated rows, the join
+    with the building edges of that cell, and the per-(point, building) aggregation of ray crossings
+    and edge distances all group by keys that contain the cell, so none of them shuffles again.
     """
-    pts = clean_points(points).select(
-        *POINT_KEY,
-        F.floor(F.col("x") / cell).alias("gx"),
-        F.floor(F.col("y") / cell).alias("gy"),
-    ).repartition("gx", "gy")
+    pts = (
+        clean_points(points)
+        .select(*POINT_KEY, F.floor(F.col("x") / cell).alias("gx"), F.floor(F.col("y") / cell).alias("gy"))
+        .repartition("gx", "gy")
+        .dropDuplicates(["gx", "gy", *POINT_KEY])
+    )
     cells = building_cells(bld, cell, buffer)
-    joined = pts.join(cells, ["gx", "gy"]).filter(
+    edges = G.edge_rows(cells, ("bid", "gx", "gy", "bx0", "bx1", "by0", "by1"))
+    joined = pts.join(edges, ["gx", "gy"]).filter(
         (F.col("x") >= F.col("bx0")) & (F.col("x") <= F.col("bx1"))
         & (F.col("y") >= F.col("by0")) & (F.col("y") <= F.col("by1"))
     )
     ox, oy = f"(gx * {cell})", f"(gy * {cell})"
-    tested = joined.withColumn("inside", G.inside("edges", "x", "y", ox, oy))
-    tested = tested.withColumn(
-        "in_buffer",
-        ~F.col("inside") & (G.min_dist2("edges", "x", "y", ox, oy) <= F.lit(buffer * buffer)),
-    ).filter(F.col("inside") | F.col("in_buffer"))
-    out = tested.select("bid", "gx", "gy", *POINT_KEY, "inside", "in_buffer")
-    if dedupe:
-        # gx, gy are in the key, so the hash partitioning on the cell already satisfies this
-        # aggregation and no second shuffle of the points happens.
-        out = out.dropDuplicates(["bid", "gx", "gy", *POINT_KEY])
-    return out.drop("gx", "gy")
+    per = joined.groupBy("gx", "gy", "bid", *POINT_KEY).agg(
+        F.sum(G.crossing_flag("x", "y", ox, oy)).alias("crossings"),
+        F.min(G.edge_dist2("x", "y", ox, oy)).alias("d2"),
+    )
+    inside = (F.col("crossings") % 2) == 1
+    return (
+        per.withColumn("inside", inside)
+        .withColumn("in_buffer", ~inside & (F.col("d2") <= F.lit(buffer * buffer)))
+        .filter(F.col("inside") | F.col("in_buffer"))
+        .select("bid", *POINT_KEY, "inside", "in_buffer")
+    )
 
 
 def distinct_clean_points(points: DataFrame) -> DataFrame:
