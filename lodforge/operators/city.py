@@ -21,6 +21,8 @@ SLOPE_DEG = 5.0
 FLAT_TOL = 0.01
 PLANARITY_TOL = 0.01
 ROOF_CELL = 0.5
+# A geometry is identified within the run and feature that wrote it.
+GEOM_KEY = ["run_id", "feature_id", "object_id", "gidx", "lod"]
 
 # Display colours of the styled LoD 2.2 layer: walls, roofs, floors.
 WALL_COLOR, ROOF_COLOR, FLOOR_COLOR = "#EEC900", "#FF0000", "#008000"
@@ -286,17 +288,17 @@ def face_measures(faces: DataFrame) -> DataFrame:
 
 def triangulate_surfaces(fm: DataFrame) -> DataFrame:
     """Per object and geometry with a lod: faces, triangles (n - 2 + 2h per face) and 3D area."""
-    return fm.filter(F.col("lod").isNotNull()).groupBy("object_id", "gidx", "lod").agg(
+    return fm.filter(F.col("lod").isNotNull()).groupBy(*GEOM_KEY).agg(
         F.count(F.lit(1)).cast("int").alias("face_count"),
         F.sum("triangles").cast("int").alias("triangle_count"),
         F.sum("area").alias("area"),
-    ).drop("gidx")
+    ).drop("gidx", "run_id", "feature_id")
 
 
 def solid_volume(fm: DataFrame) -> DataFrame:
     """Signed volume of the outer shell of every Solid (divergence theorem over its faces)."""
     s = fm.filter((F.col("gtype") == "Solid") & (F.col("shell_idx") == 0))
-    return s.groupBy("object_id", "gidx", "lod").agg(F.sum("volume_term").alias("volume")).drop("gidx")
+    return s.groupBy(*GEOM_KEY).agg(F.sum("volume_term").alias("volume"))
 
 
 def validate_solids(fm: DataFrame) -> DataFrame:
@@ -318,31 +320,31 @@ def validate_solids(fm: DataFrame) -> DataFrame:
     r203 = (f"size(rings) > 0 AND size({ext}) >= 3 AND {_norm(n0)} > 0 AND "
             f"exists(flatten(rings), p -> {dev} > {PLANARITY_TOL})")
     per_face = s.withColumn("m", F.expr(f"IF(size(rings) > 0 AND size({ext}) > 0, {mean}, NULL)")).select(
-        "object_id", "gidx", "lod", "vi",
+        *GEOM_KEY, "vi",
         F.expr(r101).alias("e101"), F.expr(r102).alias("e102"),
         F.coalesce(F.expr(r203), F.lit(False)).alias("e203"),
     )
-    face_flags = per_face.groupBy("object_id", "gidx", "lod").agg(
+    face_flags = per_face.groupBy(*GEOM_KEY).agg(
         F.max("e101").alias("e101"), F.max("e102").alias("e102"), F.max("e203").alias("e203"))
     edges = per_face.select(
-        "object_id", "gidx", "lod",
+        *GEOM_KEY,
         F.explode(F.expr(
             "flatten(transform(vi, r -> filter(transform(sequence(0, greatest(size(r), 1) - 1), "
             "k -> named_struct('a', get(r, k), 'b', get(r, (k + 1) % greatest(size(r), 1)))), "
             "e -> size(r) > 1 AND e.a != e.b)))")).alias("e"),
     ).select(
-        "object_id", "gidx", "lod",
+        *GEOM_KEY,
         F.least("e.a", "e.b").alias("lo"), F.greatest("e.a", "e.b").alias("hi"),
         (F.col("e.a") < F.col("e.b")).alias("fwd"),
     )
-    per_edge = edges.groupBy("object_id", "gidx", "lod", "lo", "hi").agg(
+    per_edge = edges.groupBy(*GEOM_KEY, "lo", "hi").agg(
         F.count(F.lit(1)).alias("uses"), F.count_if("fwd").alias("nf"))
-    edge_flags = per_edge.groupBy("object_id", "gidx", "lod").agg(
+    edge_flags = per_edge.groupBy(*GEOM_KEY).agg(
         F.max(F.col("uses") == 1).alias("e302"),
         F.max(F.col("uses") > 2).alias("e303"),
         F.max((F.col("uses") == 2) & ((F.col("nf") == 2) | (F.col("nf") == 0))).alias("same_dir"),
     )
-    j = face_flags.join(edge_flags, ["object_id", "gidx", "lod"], "left")
+    j = face_flags.join(edge_flags, GEOM_KEY, "left")
     e302 = F.coalesce("e302", F.lit(False))
     e303 = F.coalesce("e303", F.lit(False))
     e307 = ~e302 & ~e303 & F.coalesce("same_dir", F.lit(False))
@@ -351,7 +353,7 @@ def validate_solids(fm: DataFrame) -> DataFrame:
         F.when(e302, F.lit(302)), F.when(e303, F.lit(303)), F.when(e307, F.lit(307)),
     )
     errors = F.array_sort(F.filter(codes, lambda c: c.isNotNull()))
-    return j.select("object_id", "gidx", "lod", errors.alias("errors")).withColumn(
+    return j.select(*GEOM_KEY, errors.alias("errors")).withColumn(
         "valid", F.size("errors") == 0)
 
 

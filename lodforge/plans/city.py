@@ -105,12 +105,13 @@ def triangulate_surfaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def solid_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enclosed volume per object and level of detail."""
-    return ct.solid_volume(CityModel.from_dir(spark, data_dir).face_measures)
+    return ct.solid_volume(CityModel.from_dir(spark, data_dir).face_measures).select("object_id", "lod", "volume")
 
 
 def validate_solids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity codes per object and level of detail."""
-    return ct.validate_solids(CityModel.from_dir(spark, data_dir).face_measures).drop("gidx")
+    return ct.validate_solids(CityModel.from_dir(spark, data_dir).face_measures).select(
+        "object_id", "lod", "errors", "valid")
 
 
 def classify_roof(spark: SparkSession, data_dir: str) -> DataFrame:
