@@ -128,3 +128,14 @@ def roof_height_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display style and per-triangle colours of the LoD 2.2 solids."""
     return ct.apply_style(CityModel.from_dir(spark, data_dir).face_measures)
+
+
+def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertical RMSE of each building's chosen-survey roof points against its roof faces, per lod."""
+    from lodforge.operators import fit
+    from lodforge.plans.coverage import CropStage
+
+    m = CityModel.from_dir(spark, data_dir)
+    s = CropStage(spark, data_dir)
+    faces = fit.roof_faces(m.objects, m.face_measures).join(s.buildings.select("bid"), "bid")
+    return fit.model_rmse(faces, s.crops, s.choice).withColumnRenamed("bid", "identificatie")

@@ -293,3 +293,12 @@ def reproject(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.select(
         F.col("bid").alias("identificatie"), F.col("ring_idx").cast("int"), F.col("vertex_idx").cast("int"),
         lon.alias("lon"), lat.alias("lat"), F.col("v.z").alias("z"))
+
+
+def classify_unlabelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label unclassified points near buildings as ground or building with a model learned from the rest."""
+    from lodforge.operators import classify as cl
+    s = CropStage(spark, data_dir)
+    feats = cl.point_features(s.crops)
+    model = cl.train(cl.labelled(feats))
+    return _ident(cl.predict_unlabelled(model, feats))
