@@ -10,6 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from lodforge.operators import coverage as cov
 from lodforge.operators import crop as cr
@@ -47,9 +48,11 @@ class CropStage:
 
     @cached_property
     def crops(self) -> DataFrame:
+        """The crop, computed once per job: every measure below reads it, so it is persisted
+        (memory, spilling to disk) instead of being recomputed for each branch of the plan."""
         if self._crops is not None:
             return self._crops
-        return cr.crop_points(self.points, self.buildings)
+        return cr.crop_points(self.points, self.buildings).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -73,9 +76,9 @@ class CropStage:
 
     @cached_property
     def lidar_sources(self) -> list[str]:
-        """Configured lidar surveys (every source but DIM) that have points at all."""
+        """Configured lidar surveys (every source but DIM) with points at any building."""
         lidar = self.point_sources.filter(F.col("source") != cov.DIM_SOURCE).select("source")
-        present = lidar.join(self.points.select("source"), "source", "left_semi")
+        present = lidar.join(self.crops.select("source").distinct(), "source", "left_semi")
         return sorted(r["source"] for r in present.limit(10_001).collect())
 
     @cached_property
