@@ -57,6 +57,25 @@ def lambert93_to_lonlat(x: Column, y: Column) -> tuple[Column, Column]:
     return F.degrees(lon), F.degrees(phi)
 
 
+def with_lonlat(df, x: str, y: str, lon: str = "lon", lat: str = "lat"):
+    """Add ``lon`` and ``lat`` (degrees) for Lambert-93 columns ``x`` and ``y``.
+
+    Each fixed-point step of the latitude becomes its own column, so the expression stays linear in
+    the number of steps instead of doubling with each one.
+    """
+    e, n, big_f, rho0 = _constants(**LAMBERT93)
+    dx = F.col(x) - F.lit(LAMBERT93["false_easting"])
+    dy = F.lit(rho0) - (F.col(y) - F.lit(LAMBERT93["false_northing"]))
+    out = df.withColumn("_t", F.pow(F.sqrt(dx * dx + dy * dy) / F.lit(GRS80_A * big_f), F.lit(1.0 / n)))
+    out = out.withColumn(lon, F.degrees(F.atan2(dx, dy) / F.lit(n) + F.lit(math.radians(LAMBERT93["lon0"]))))
+    out = out.withColumn("_phi", F.lit(math.pi / 2) - 2 * F.atan(F.col("_t")))
+    for _ in range(LATITUDE_STEPS):
+        s = F.sin(F.col("_phi"))
+        out = out.withColumn("_phi", F.lit(math.pi / 2) - 2 * F.atan(
+            F.col("_t") * F.pow((1 - F.lit(e) * s) / (1 + F.lit(e) * s), F.lit(e / 2))))
+    return out.withColumn(lat, F.degrees(F.col("_phi"))).drop("_t", "_phi")
+
+
 def check_pair(src: str, dst: str) -> None:
     if (src.upper(), dst.upper()) not in SUPPORTED:
         raise ValueError(f"unsupported transformation {src} -> {dst}")

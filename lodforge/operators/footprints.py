@@ -17,13 +17,16 @@ REGISTRY_COLUMNS = [
 
 
 def current_occurrences(footprints: DataFrame, id_col: str = "identificatie",
-                        version_col: str = "voorkomenidentificatie") -> DataFrame:
+                        version_col: str = "voorkomenidentificatie", columns: list[str] | None = None) -> DataFrame:
     """One row per building id: its highest occurrence, plus the number of distinct occurrences.
 
     An aggregation with ``max_by`` rather than a window, so map-side partial aggregation keeps a
-    building with many rows cheap.
+    building with many rows cheap. Only ``columns`` (default: all) are carried, so the scan reads
+    no more than the caller needs.
     """
-    cols = [c for c in footprints.columns if c not in (id_col,)]
+    cols = [c for c in (columns or footprints.columns) if c != id_col]
+    if version_col not in cols:
+        cols.append(version_col)
     return (
         footprints.groupBy(id_col)
         .agg(
@@ -35,15 +38,19 @@ def current_occurrences(footprints: DataFrame, id_col: str = "identificatie",
 
 
 def buildings(footprints: DataFrame, id_col: str = "identificatie", low_lod_col: str = "kas_warenhuis",
-              year_col: str = "oorspronkelijkbouwjaar", keep_invalid: bool = False) -> DataFrame:
+              year_col: str = "oorspronkelijkbouwjaar", keep_invalid: bool = False,
+              registry: bool = False) -> DataFrame:
     """Current, cleaned building outlines.
 
     Columns: ``bid``, ``rings`` (2D, cleaned, exterior first), ``edges``, bounding box, ``area``,
     ``low_lod`` (flag, null as false), ``year_built``, ``versions`` and the registry fields.
     An id whose current outline is null or has an exterior under three vertices is quarantined:
-    with ``keep_invalid`` it is returned with ``valid = false``, otherwise dropped.
+    with ``keep_invalid`` it is returned with ``valid = false``, otherwise dropped. The registry
+    fields are carried only with ``registry``.
     """
-    cur = current_occurrences(footprints, id_col)
+    extra = [c for c in REGISTRY_COLUMNS if c in footprints.columns] if registry else []
+    needed = ["rings", low_lod_col, year_col, "voorkomenidentificatie", *extra]
+    cur = current_occurrences(footprints, id_col, columns=list(dict.fromkeys(needed)))
     b = (
         cur.withColumnRenamed(id_col, "bid")
         .withColumn("raw_rings", F.col("rings"))
@@ -62,7 +69,7 @@ def buildings(footprints: DataFrame, id_col: str = "identificatie", low_lod_col:
             F.coalesce(F.col(low_lod_col), F.lit(False)).alias("low_lod"),
             F.col(year_col).alias("year_built"),
             "versions", "valid", "voorkomenidentificatie",
-            *[c for c in REGISTRY_COLUMNS if c in footprints.columns],
+            *[c for c in extra if c not in (low_lod_col, year_col)],
         )
     )
 

@@ -284,7 +284,7 @@ def reproject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned footprint vertices in longitude and latitude (EPSG:2154 to EPSG:4326), z untouched."""
     from lodforge.functions import projection as pj
     pj.check_pair("EPSG:2154", "EPSG:4326")
-    cur = fp.current_occurrences(tb.read_footprints_table(spark, data_dir))
+    cur = fp.current_occurrences(tb.read_footprints_table(spark, data_dir), columns=["rings"])
     b = fp.buildings(tb.read_footprints_table(spark, data_dir)).select("bid")
     raw = cur.select(F.col("identificatie").alias("bid"), "rings").join(b, "bid")
     # cleaned 3D rings: the same cleaning as the 2D outline, keeping z
@@ -292,10 +292,11 @@ def reproject(spark: SparkSession, data_dir: str) -> DataFrame:
     rings = F.expr(f"transform(filter(rings, r -> r IS NOT NULL), r -> {clean_ring_sql('r')})")
     v = raw.select("bid", F.posexplode(rings).alias("ring_idx", "ring")).select(
         "bid", "ring_idx", F.posexplode("ring").alias("vertex_idx", "v"))
-    lon, lat = pj.lambert93_to_lonlat(F.col("v.x"), F.col("v.y"))
+    v = pj.with_lonlat(v.select("bid", "ring_idx", "vertex_idx", F.col("v.x").alias("x"), F.col("v.y").alias("y"),
+                                F.col("v.z").alias("z")), "x", "y")
     return v.select(
         F.col("bid").alias("identificatie"), F.col("ring_idx").cast("int"), F.col("vertex_idx").cast("int"),
-        lon.alias("lon"), lat.alias("lat"), F.col("v.z").alias("z"))
+        "lon", "lat", "z")
 
 
 def classify_unlabelled_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def layer_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     s = CropStage(spark, data_dir)
     m = CityModel.from_dir(spark, data_dir)
     names = s.names
-    b = s.buildings
+    b = fp.buildings(s.footprints, registry=True)
     metrics = s.candidates.select("bid", "source", "fraction")
     dens = cov.point_density(b, s.metrics, names)
     rad = cov.nodata_radius(s.cells, s.raster, names)
@@ -86,7 +86,7 @@ def layer_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
             wide_m = wide_m.withColumnRenamed(f"{lod}_{k}", f"b3_{k}_lod{_lod_suffix(lod)}")
     roof = ct.classify_roof(m.objects, m.face_measures).select(
         F.col("identificatie").alias("bid"), F.col("roof_type").alias("b3_dak_type"))
-    recon = prc.reconstruct_buildings(spark, data_dir).select(
+    recon = prc.reconstruction_summary(s, prc._params(spark, data_dir)).select(
         F.col("identificatie").alias("bid"), F.col("incomplete").alias("b3_reconstructie_onvolledig"))
     ch = s.choice.select("bid", F.col("source").alias("b3_pw_bron"), F.col("year").alias("b3_pw_datum"),
                          F.col("reason").alias("b3_pw_selectie_reden"))
@@ -96,6 +96,8 @@ def layer_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in REGISTRY:
         if c == "identificatie":
             reg.append(F.col("bid").alias("identificatie"))
+        elif c == "oorspronkelijkbouwjaar":
+            reg.append(F.col("year_built").alias(c))
         elif c in b.columns:
             reg.append(F.col(c))
         else:
@@ -178,9 +180,8 @@ def export_3d_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_3d_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tile tree with bounds in longitude and latitude, for streaming display."""
     t = export_3d_tiles(spark, data_dir)
-    lon0, lat0 = pj.lambert93_to_lonlat(F.col("min_x"), F.col("min_y"))
-    lon1, lat1 = pj.lambert93_to_lonlat(F.col("max_x"), F.col("max_y"))
-    return t.select("*", lon0.alias("west"), lat0.alias("south"), lon1.alias("east"), lat1.alias("north"))
+    t = pj.with_lonlat(t, "min_x", "min_y", "west", "south")
+    return pj.with_lonlat(t, "max_x", "max_y", "east", "north")
 
 
 def export_instance_tiles(spark: SparkSession, data_dir: str) -> DataFrame:

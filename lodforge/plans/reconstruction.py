@@ -117,8 +117,11 @@ def reconstruct_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One building's failure (no points, no roof points) is a status value, never a failed job.
     """
-    prm = _params(spark, data_dir)
-    s = CropStage(spark, data_dir)
+    return reconstruction_summary(CropStage(spark, data_dir), _params(spark, data_dir))
+
+
+def reconstruction_summary(s: CropStage, prm: dict[str, str]) -> DataFrame:
+    """The per-building reconstruction summary over an existing crop stage."""
     route = cov.route_lod(s.buildings, s.choice)
     l12 = cov.extrude_lod12(s.buildings, s.choice, s.metrics).select(
         "bid", F.col("h_roof").alias("lod12_h"), F.col("volume").alias("lod12_volume"))
