@@ -141,3 +141,69 @@ def reconstruction_summary(s: CropStage, prm: dict[str, str]) -> DataFrame:
         roof.alias("roof_type"), status.alias("status"),
         (status != "reconstructed").alias("incomplete"),
     )
+
+
+def _partition(spark: SparkSession, data_dir: str):
+    """Roof faces of every building: planes, merged, assigned to raster cells with the data term."""
+    from lodforge.operators import surveys as sv
+
+    prm = _params(spark, data_dir)
+    s = CropStage(spark, data_dir)
+    pts = roof_points(s)
+    normals, _ = rc.point_normals(pts, int(prm.get("plane_detect__k", rc.KNN_K)))
+    labelled, planes = rc.detect_planes(
+        normals, epsilon=float(prm.get("plane_detect__epsilon", rc.PLANE_EPSILON)),
+        min_points=int(prm.get("plane_detect__min_points", rc.PLANE_MIN_POINTS)),
+        normal_angle=float(prm.get("plane_detect__normal_angle", rc.PLANE_NORMAL_ANGLE)))
+    merged = rc.regularize_planes(planes, float(prm.get("plane_reg__angle", rc.REG_ANGLE_DEG)),
+                                  float(prm.get("plane_reg__offset", rc.REG_OFFSET)))
+    lab = labelled.join(merged.select("bid", "source", "plane_id", "merged_id"), ["bid", "source", "plane_id"], "left")
+    lab = lab.withColumn("plane_id", F.col("merged_id"))
+    refit = rc.covariance_normal(lab.filter(F.col("plane_id").isNotNull()), ["bid", "source", "plane_id"])
+    terms = sv.resolve_parameters(tb.read_run_params(spark, data_dir), s.point_sources).filter(
+        F.col("name") == "optimisation_data_term").select("source", F.col("value").cast("double").alias("data_term"))
+    per_building = s.choice.select("bid", "source").join(F.broadcast(terms), "source")
+    faces = rc.partition_roof(roof_raster(s), lab, refit, per_building)
+    return s, faces, refit
+
+
+def partition_roof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roof faces per building: plane, cells, area and heights of each face."""
+    _, faces, refit = _partition(spark, data_dir)
+    out = faces.groupBy("bid", "face", "plane_id").agg(
+        F.count(F.lit(1)).alias("cells"), F.min("h").alias("h_min"), F.max("h").alias("h_max"),
+        F.percentile("h", F.lit(0.5)).alias("h_50p"))
+    out = out.join(refit.select("bid", "plane_id", F.degrees(F.acos(F.abs(F.col("n.z")))).alias("slope_deg")),
+                   ["bid", "plane_id"], "left")
+    out = out.filter(F.col("cells") >= rc.MIN_PART_CELLS)
+    return out.withColumn("area", F.col("cells") * cov.RASTER_CELL ** 2).withColumnRenamed("bid", "identificatie")
+
+
+def extrude_lod22(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LoD 2.2 per building: roof faces on their planes from ground level; volume, faces, slopes."""
+    s, faces, refit = _partition(spark, data_dir)
+    g = s.metrics.join(s.choice.select("bid", "source"), ["bid", "source"]).select("bid", "h_ground")
+    cells = faces.join(g, "bid")
+    per_face = cells.groupBy("bid", "face", "plane_id").agg(
+        F.sum((F.col("h") - F.col("h_ground")) * cov.RASTER_CELL ** 2).alias("volume"))
+    per_face = per_face.join(refit.select("bid", "plane_id", F.degrees(F.acos(F.abs(F.col("n.z")))).alias("slope")),
+                             ["bid", "plane_id"], "left")
+    per_face = per_face.join(faces.groupBy("bid", "face").agg(F.count(F.lit(1)).alias("cells")), ["bid", "face"])
+    major = F.col("cells") >= rc.MIN_PART_CELLS
+    return per_face.groupBy("bid").agg(
+        F.count_if(major).alias("roof_faces"), F.sum("volume").alias("volume"),
+        F.max(F.when(major, F.col("slope"))).alias("max_slope_deg"),
+        F.when(F.max(F.when(major, F.col("slope"))) > 5, "sloped").when(F.count_if(major) > 1, "multi_flat")
+        .otherwise("flat").alias("roof_type"),
+    ).withColumnRenamed("bid", "identificatie")
+
+
+def plane_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outline of every roof face at raster resolution: boundary sides, perimeter and shared sides."""
+    _, faces, _ = _partition(spark, data_dir)
+    e = rc.outline_edges(faces)
+    return e.groupBy("bid", "face", "plane_id").agg(
+        F.count(F.lit(1)).alias("sides"), (F.count(F.lit(1)) * cov.RASTER_CELL).alias("perimeter"),
+        F.count_if(F.col("other_face").isNotNull()).alias("shared_sides"),
+        F.collect_list(F.struct("x0", "y0", "x1", "y1")).alias("segments"),
+    ).withColumnRenamed("bid", "identificatie")
