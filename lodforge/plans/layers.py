@@ -193,3 +193,13 @@ def export_instance_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.coalesce("z", F.lit(0.0)) + F.coalesce("height_m", F.lit(0.0))).alias("max_z"),
         F.lit(1).alias("triangles"), "model")
     return tl.quadtree(trees, weight="triangles", payload=["model"])
+
+
+def write_geopackage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One GeoPackage file per tile with the building footprints; stored as one row per tile."""
+    from lodforge.sinks import geopackage as gp
+
+    b = fp.assign_tiles(fp.buildings(tb.read_footprints_table(spark, data_dir)))
+    out = new_work_dir(spark, "geopackages")
+    gp.tile_geopackages(b).write.mode("overwrite").partitionBy("tile_x", "tile_y").parquet(out)
+    return spark.read.parquet(out).select("tile_x", "tile_y", "features", F.length("gpkg").alias("bytes"))
