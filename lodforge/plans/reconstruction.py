@@ -207,3 +207,16 @@ def plane_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("other_face").isNotNull()).alias("shared_sides"),
         F.collect_list(F.struct("x0", "y0", "x1", "y1")).alias("segments"),
     ).withColumnRenamed("bid", "identificatie")
+
+
+def detect_planes_ransac(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roof planes by random sampling (cluster epsilon and probability from the parameters)."""
+    prm = _params(spark, data_dir)
+    pts = roof_points(CropStage(spark, data_dir))
+    pairs = rc.knn(pts, int(prm.get("plane_detect__k", rc.KNN_K)))
+    planes = rc.ransac_planes(
+        pts, pairs, epsilon=float(prm.get("plane_detect__ransac_cluster_epsilon", rc.RANSAC_EPSILON)),
+        probability=float(prm.get("plane_detect__ransac_probability", rc.RANSAC_PROBABILITY)),
+        min_points=int(prm.get("plane_detect__min_points", rc.PLANE_MIN_POINTS)))
+    return planes.select(F.col("bid").alias("identificatie"), "source", "round", "inliers",
+                         "nx", "ny", "nz", "d", F.degrees(F.acos(F.abs(F.col("nz")))).alias("slope_deg"))
