@@ -5,6 +5,8 @@ They work on the roof points (class 6, inside) of each building's chosen survey.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,3 +222,103 @@ def detect_planes_ransac(spark: SparkSession, data_dir: str) -> DataFrame:
         min_points=int(prm.get("plane_detect__min_points", rc.PLANE_MIN_POINTS)))
     return planes.select(F.col("bid").alias("identificatie"), "source", "round", "inliers",
                          "nx", "ny", "nz", "d", F.degrees(F.acos(F.abs(F.col("nz")))).alias("slope_deg"))
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge and step lines between neighbouring roof faces, plus the footprint outline edges.
+
+    Where two faces on different planes share raster sides, the line is where their planes meet
+    (z1 = z2, solved in coordinates local to the shared sides), clipped to the extent of those sides.
+    It is a ridge when both planes slope, a step otherwise.
+    """
+    s, faces, refit = _partition(spark, data_dir)
+    e = rc.outline_edges(faces).filter(F.col("other_face").isNotNull())
+    other = faces.select("bid", F.col("face").alias("other_face"), F.col("plane_id").alias("other_plane")).distinct()
+    shared = e.join(other, ["bid", "other_face"]).filter(F.col("plane_id") < F.col("other_plane")).select(
+        "bid", F.col("plane_id").alias("pa"), F.col("other_plane").alias("pb"),
+        ((F.col("x0") + F.col("x1")) / 2).alias("mx"), ((F.col("y0") + F.col("y1")) / 2).alias("my"))
+    cen = shared.groupBy("bid", "pa", "pb").agg(F.avg("mx").alias("sx"), F.avg("my").alias("sy"),
+                                               F.count(F.lit(1)).alias("sides"))
+    pl = refit.select("bid", "plane_id", F.col("n.x").alias("nx"), F.col("n.y").alias("ny"), F.col("n.z").alias("nz"),
+                      "mx", "my", "mz")
+    a = pl.select(*[F.col(c).alias(f"a_{c}") for c in pl.columns])
+    b = pl.select(*[F.col(c).alias(f"b_{c}") for c in pl.columns])
+    j = cen.join(a, (F.col("bid") == F.col("a_bid")) & (F.col("pa") == F.col("a_plane_id"))).join(
+        b, (F.col("bid") == F.col("b_bid")) & (F.col("pb") == F.col("b_plane_id")))
+    for p in ("a", "b"):
+        j = j.withColumn(f"{p}_A", -F.col(f"{p}_nx") / F.col(f"{p}_nz")).withColumn(f"{p}_B", -F.col(f"{p}_ny") / F.col(f"{p}_nz"))
+        j = j.withColumn(f"{p}_Z", F.col(f"{p}_mz") + F.col(f"{p}_A") * (F.col("sx") - F.col(f"{p}_mx"))
+                         + F.col(f"{p}_B") * (F.col("sy") - F.col(f"{p}_my")))
+    j = j.withColumn("la", F.col("a_A") - F.col("b_A")).withColumn("lb", F.col("a_B") - F.col("b_B")).withColumn(
+        "lc", F.col("b_Z") - F.col("a_Z")).withColumn("l2", F.col("la") ** 2 + F.col("lb") ** 2).filter(F.col("l2") > 1e-6)
+    j = j.withColumn("u0", F.col("lc") * F.col("la") / F.col("l2")).withColumn("v0", F.col("lc") * F.col("lb") / F.col("l2"))
+    j = j.withColumn("tx", -F.col("lb") / F.sqrt("l2")).withColumn("ty", F.col("la") / F.sqrt("l2"))
+    pr = shared.join(j.select("bid", "pa", "pb", "sx", "sy", "u0", "v0", "tx", "ty",
+                              F.least(F.abs("a_nz"), F.abs("b_nz")).alias("minz")), ["bid", "pa", "pb"])
+    pr = pr.withColumn("s", (F.col("mx") - F.col("sx") - F.col("u0")) * F.col("tx")
+                       + (F.col("my") - F.col("sy") - F.col("v0")) * F.col("ty"))
+    seg = pr.groupBy("bid", "pa", "pb", "sx", "sy", "u0", "v0", "tx", "ty", "minz").agg(
+        F.min("s").alias("s0"), F.max("s").alias("s1"))
+    ridges = seg.select(
+        "bid",
+        F.when(F.col("minz") < math.cos(math.radians(5)), "ridge").otherwise("step").alias("kind"),
+        (F.col("sx") + F.col("u0") + F.col("s0") * F.col("tx")).alias("x0"),
+        (F.col("sy") + F.col("v0") + F.col("s0") * F.col("ty")).alias("y0"),
+        (F.col("sx") + F.col("u0") + F.col("s1") * F.col("tx")).alias("x1"),
+        (F.col("sy") + F.col("v0") + F.col("s1") * F.col("ty")).alias("y1"))
+    outline = s.buildings.select("bid", F.explode("edges").alias("e")).select(
+        "bid", F.lit("outline").alias("kind"), F.col("e.ax").alias("x0"), F.col("e.ay").alias("y0"),
+        F.col("e.bx").alias("x1"), F.col("e.by").alias("y1"))
+    lines = ridges.unionByName(outline)
+    return lines.withColumn("length", F.sqrt((F.col("x1") - F.col("x0")) ** 2 + (F.col("y1") - F.col("y0")) ** 2))
+
+
+def detect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roof lines per building: ridges and steps where roof faces meet, and the outline edges."""
+    return _lines(spark, data_dir).filter(F.col("length") > 0).withColumnRenamed("bid", "identificatie")
+
+
+def regularize_lines(spark: SparkSession, data_dir: str, angle_deg: float = 5.0) -> DataFrame:
+    """Nearly parallel lines (within ``angle_deg`` and the distance parameter) merged and extended.
+
+    Lines are bucketed by direction and by offset from the building centre; pairs are only compared
+    across neighbouring buckets, merged by connected components, and each merged line spans the union
+    of its members along the length-weighted direction, extended by the extension parameter.
+    """
+    from lodforge.operators import graph as gr
+
+    prm = _params(spark, data_dir)
+    dist = float(prm.get("thres_reg_line_dist", 0.6))
+    ext = float(prm.get("thres_reg_line_ext", 3.0))
+    ln = _lines(spark, data_dir).filter(F.col("length") > 0).withColumn("lid", F.monotonically_increasing_id()).checkpoint()
+    c = ln.groupBy("bid").agg(F.avg((F.col("x0") + F.col("x1")) / 2).alias("cx"), F.avg((F.col("y0") + F.col("y1")) / 2).alias("cy"))
+    ln = ln.join(c, "bid").withColumn("ang", F.pmod(F.degrees(F.atan2(F.col("y1") - F.col("y0"), F.col("x1") - F.col("x0"))), F.lit(180.0)))
+    ln = ln.withColumn("off", -F.sin(F.radians("ang")) * ((F.col("x0") + F.col("x1")) / 2 - F.col("cx"))
+                       + F.cos(F.radians("ang")) * ((F.col("y0") + F.col("y1")) / 2 - F.col("cy")))
+    ln = ln.withColumn("ab", F.floor(F.col("ang") / angle_deg)).withColumn("ob", F.floor(F.col("off") / dist))
+    probe = ln.select("bid", "lid", "ang", "off", F.explode(F.sequence(F.col("ab") - 1, F.col("ab") + 1)).alias("jb"),
+                      "ob").withColumn("jo", F.explode(F.sequence(F.col("ob") - 1, F.col("ob") + 1)))
+    probe = probe.withColumn("jb", F.pmod(F.col("jb"), F.lit(int(180 // angle_deg))))
+    tgt = ln.select("bid", F.col("lid").alias("other"), F.col("ang").alias("ang2"), F.col("off").alias("off2"),
+                    F.col("ab").alias("jb"), F.col("ob").alias("jo"))
+    pairs = probe.join(tgt, ["bid", "jb", "jo"]).filter(F.col("lid") < F.col("other"))
+    dang = F.abs(F.col("ang") - F.col("ang2"))
+    pairs = pairs.filter((F.least(dang, 180 - dang) <= angle_deg) & (F.abs(F.col("off") - F.col("off2")) <= dist))
+    comp = gr.connected_components(ln.select(F.col("lid").alias("v")), pairs.select(F.col("lid").alias("a"), F.col("other").alias("b")))
+    m = ln.join(comp.withColumnRenamed("v", "lid"), "lid")
+    m = m.withColumn("ux", F.cos(F.radians("ang"))).withColumn("uy", F.sin(F.radians("ang")))
+    g = m.groupBy("bid", "label").agg(
+        (F.sum(F.col("ux") * F.col("length")) / F.sum("length")).alias("dx"),
+        (F.sum(F.col("uy") * F.col("length")) / F.sum("length")).alias("dy"),
+        F.avg((F.col("x0") + F.col("x1")) / 2).alias("px"), F.avg((F.col("y0") + F.col("y1")) / 2).alias("py"),
+        F.count(F.lit(1)).alias("members"), F.first("kind").alias("kind"),
+        F.collect_list(F.struct("x0", "y0", "x1", "y1")).alias("segs"))
+    g = g.withColumn("dn", F.sqrt(F.col("dx") ** 2 + F.col("dy") ** 2)).withColumn("dx", F.col("dx") / F.col("dn")).withColumn(
+        "dy", F.col("dy") / F.col("dn"))
+    proj = "flatten(transform(segs, s -> array((s.x0 - px) * dx + (s.y0 - py) * dy, (s.x1 - px) * dx + (s.y1 - py) * dy)))"
+    g = g.withColumn("t0", F.expr(f"array_min({proj})") - ext).withColumn("t1", F.expr(f"array_max({proj})") + ext)
+    return g.select(
+        F.col("bid").alias("identificatie"), "kind", "members",
+        (F.col("px") + F.col("t0") * F.col("dx")).alias("x0"), (F.col("py") + F.col("t0") * F.col("dy")).alias("y0"),
+        (F.col("px") + F.col("t1") * F.col("dx")).alias("x1"), (F.col("py") + F.col("t1") * F.col("dy")).alias("y1"),
+        (F.col("t1") - F.col("t0")).alias("length"))
