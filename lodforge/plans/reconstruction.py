@@ -221,7 +221,7 @@ def detect_planes_ransac(spark: SparkSession, data_dir: str) -> DataFrame:
         probability=float(prm.get("plane_detect__ransac_probability", rc.RANSAC_PROBABILITY)),
         min_points=int(prm.get("plane_detect__min_points", rc.PLANE_MIN_POINTS)))
     return planes.select(F.col("bid").alias("identificatie"), "source", "round", "inliers",
-                         "nx", "ny", "nz", "d", F.degrees(F.acos(F.abs(F.col("nz")))).alias("slope_deg"))
+                         "nx", "ny", "nz", "d", "ox", "oy", "oz", F.degrees(F.acos(F.abs(F.col("nz")))).alias("slope_deg"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
