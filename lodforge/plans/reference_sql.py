@@ -10,7 +10,8 @@ from importlib import resources
 
 SHARED = ("current_buildings", "feature_lines")
 QUERIES = ("assign_tiles", "local_origin", "footprint_history", "resolve_parameters", "ingest_point_files",
-           "point_file_catalog", "upsert_city_features", "read_city_features", "resume_reconstruction")
+           "point_file_catalog", "upsert_city_features", "read_city_features", "resume_reconstruction",
+           "filter_objects")
 
 
 def _text(name: str) -> str:
