@@ -11,7 +11,8 @@ from importlib import resources
 SHARED = ("current_buildings", "feature_lines")
 QUERIES = ("assign_tiles", "local_origin", "footprint_history", "resolve_parameters", "ingest_point_files",
            "point_file_catalog", "upsert_city_features", "read_city_features", "resume_reconstruction",
-           "filter_objects", "attach_attributes", "footprint_polygon")
+           "filter_objects", "attach_attributes", "footprint_polygon",
+           "part_multipolygon", "semantic_surfaces")
 
 
 def _text(name: str) -> str:
