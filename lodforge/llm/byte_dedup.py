@@ -19,14 +19,14 @@ WIDTH = 100
 #: Length of the anchors within them, a power of two.
 ANCHOR = 32
 #: Segments of one anchor that one suffix array holds at most; more are split into blocks.
-BLOCK = 2048
+BLOCK = 1 << 16
 #: Bytes of text that a task gathers for one suffix array, unless a block alone is larger.
 GATHER = 1 << 16
 _PLACE = np.uint64(2**31 - 1)
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first and last window start of every anchor of a text.
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, place, first and last window start of every anchor of a text.
 
     Each window of ``WIDTH`` bytes has as its anchor the ``ANCHOR`` bytes with the smallest hash in it, the
     leftmost of equal ones. Equal windows so have equal anchors at the same place, wherever they stand.
@@ -50,10 +50,12 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     places = (least & _PLACE).astype(np.int64)
     first = np.concatenate([[0], np.flatnonzero(np.diff(places)) + 1])
     last = np.concatenate([first[1:], [len(places)]]) - 1
-    return hashes[places[first]].view(np.int64), first, last
+    return hashes[places[first]].view(np.int64), places[first], first, last
 
 
-_SEGMENT = ["anchor", "segment", "doc_id", "start", "length"]
+#: ``extent`` is the segment's length and, in the bits above the tenth, the anchor's place in it. A segment that
+#: is settled as a repeat has its negative length instead.
+_SEGMENT = ["anchor", "segment", "doc_id", "start", "extent"]
 
 
 def _rows(names: list[str], columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -61,27 +63,27 @@ def _rows(names: list[str], columns: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The segments of all texts. Of equal ones within a batch, the later are marked by a negative length."""
+    """The segments of all texts. Of equal ones within a batch, the later are settled."""
     for batch in batches:
         parts = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
             if len(text) < WIDTH:
                 continue
-            found, first, last = anchors(text)
+            found, places, first, last = anchors(text)
             digest = xxhash.xxh3_64_intdigest
             content = np.array([digest(text[a:b]) for a, b in zip(first.tolist(), (last + WIDTH).tolist(), strict=True)], np.uint64)
-            parts.append((found, content.view(np.int64), np.full(len(first), doc_id), first, last - first + WIDTH))
+            parts.append((found, content.view(np.int64), np.full(len(first), doc_id), first, (places - first << 10) + last - first + WIDTH))
         if not parts:
             continue
-        anchor, content, doc_id, start, length = (np.concatenate(c) for c in zip(*parts, strict=True))
+        anchor, content, doc_id, start, extent = (np.concatenate(c) for c in zip(*parts, strict=True))
         order = np.lexsort((start, doc_id, content, anchor))
-        anchor, content, doc_id, start, length = (c[order] for c in (anchor, content, doc_id, start, length))
+        anchor, content, doc_id, start, extent = (c[order] for c in (anchor, content, doc_id, start, extent))
         again = np.concatenate([[False], (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])])
         # Repeats are settled; they travel with their document's id as key, joined to stretches.
-        stretch = _stretches(doc_id[again], start[again], start[again] + length[again])
+        stretch = _stretches(doc_id[again], start[again], start[again] + (extent[again] & 1023))
         yield _rows(_SEGMENT, [np.concatenate(c) for c in (
             (anchor[~again], stretch[0]), (content[~again], stretch[0] * 0), (doc_id[~again], stretch[0]),
-            (start[~again], stretch[1]), (length[~again], stretch[1] - stretch[2]))])
+            (start[~again], stretch[1]), (extent[~again], stretch[1] - stretch[2]))])
 
 
 def _stretches(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,7 +105,7 @@ def _stretches(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Go through segments sorted by anchor, content and place.
 
-    Repeats of a segment come out with a negative length; the first ones come out as they are if their
+    Repeats of a segment come out settled; the first ones come out as they are if their
     anchor has other segments too, and not at all if it has none.
     """
     before: np.ndarray | None = None  # the last first segment, and whether it has come out
@@ -120,7 +122,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, content = open_rows[:2]
         again = np.concatenate([[False], (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])])
         repeats, heads = open_rows[:, again], open_rows[:, ~again]
-        repeats[4] *= -1
+        repeats[4] = -(repeats[4] & 1023)
         same = heads[0][1:] == heads[0][:-1]
         mixed = np.concatenate([[False], same]) | np.concatenate([same, [False]])
         before, carried = heads[:, -1:], out
@@ -145,7 +147,7 @@ def _repeats(pieces: list[tuple[int, int, bytes, bool]]) -> Iterator[tuple[int,
     offsets = []
     for number, (_, _, piece, _) in enumerate(pieces):
         offsets.append(len(symbols))
-        symbols += piece
+        symbols.extend(piece)
         symbols.append(256)
         owner += [number] * (len(piece) - WIDTH + 1) + [-1] * WIDTH
     text = b"\0".join(p[2] for p in pieces)
@@ -174,28 +176,81 @@ def _repeats(pieces: list[tuple[int, int, bytes, bool]]) -> Iterator[tuple[int,
         yield from settle()
 
 
+def _shared_lengths(parts: list[bytes]) -> list[int]:
+    """For each part the longest beginning that another one has too: that of a neighbour in sorted order."""
+    order = sorted(range(len(parts)), key=parts.__getitem__)
+    shared = [0] * len(parts)
+    for i, j in zip(order, order[1:]):
+        a, b = parts[i], parts[j]
+        low, high = 0, min(len(a), len(b))
+        while low < high:
+            middle = (low + high + 1) // 2
+            if a[:middle] == b[:middle]:
+                low = middle
+            else:
+                high = middle - 1
+        shared[i], shared[j] = max(shared[i], low), low
+    return shared
+
+
+def _narrow(pieces: list[tuple]) -> tuple[list[tuple], list[tuple[int, int, int]]]:
+    """Cut the pieces around one anchor to what any other piece shares; equal ones leave their first.
+
+    Nothing outside can belong to a repeated window. Returns the different pieces that are left, and the
+    ranges of those that repeat a whole one.
+    """
+    left = _shared_lengths([piece[:place][::-1] for _, _, piece, _, place in pieces])
+    right = _shared_lengths([piece[place:] for _, _, piece, _, place in pieces])
+    texts: dict[bytes, list[tuple[int, int]]] = {}
+    for (doc_id, start, piece, _, place), a, b in zip(pieces, left, right, strict=True):
+        if a + b >= WIDTH:
+            texts.setdefault(piece[place - a:place + b], []).append((doc_id, start + place - a))
+    kept, covered = [], []
+    for text, places in texts.items():
+        places.sort()
+        kept.append((*places[0], text, False))
+        covered += [(doc_id, start, start + len(text)) for doc_id, start in places[1:]]
+    return kept if len(kept) > 1 else [], covered
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated windows of a partition sorted by anchor and block, a few groups at a time."""
-    group, pieces, size = None, [], 0
+    key, group, pieces, covered, size = None, [], [], [], 0
+
+    def close() -> None:
+        """Add the group at hand to the next suffix array."""
+        nonlocal size
+        if group and not group[0][3]:
+            kept, repeated = _narrow(group)
+            covered.extend(repeated)
+        else:
+            kept = [piece[:4] for piece in group]
+        pieces.extend(kept)
+        size += sum(len(piece[2]) for piece in kept)
+        group.clear()
 
     def flush() -> pa.RecordBatch:
-        found = np.array(list(_repeats(pieces)), np.int64).reshape(-1, 5)
+        nonlocal size
+        found = np.array([(*r, 0, 0) for r in covered] + (list(_repeats(pieces)) if pieces else []), np.int64).reshape(-1, 5)
         settled = found[(found[:, 3] == 0) & (found[:, 4] == 0)]
         joined = _stretches(settled[:, 0], settled[:, 1], settled[:, 2])
         rest = found[(found[:, 3] != 0) | (found[:, 4] != 0)].T
+        pieces.clear()
+        covered.clear()
+        size = 0
         return _rows(_FOUND, [np.concatenate(c) for c in zip([*joined, joined[0] * 0, joined[0] * 0], rest, strict=True)])
 
+    names = ("anchor", "block", "doc_id", "start", "piece", "several", "place")
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "block", "doc_id", "start", "piece", "several")),
-                       strict=True):
-            if size >= GATHER and group != row[:2]:
-                yield flush()
-                pieces, size = [], 0
-            group = row[:2]
-            pieces.append(row[2:])
-            size += len(row[4])
-    if pieces:
-        yield flush()
+        for row in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
+            if key != row[:2]:
+                close()
+                key = row[:2]
+                if size >= GATHER or len(covered) >= GATHER:
+                    yield flush()
+            group.append(row[2:])
+    close()
+    yield flush()
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
@@ -210,18 +265,19 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     schema = ", ".join(f"{c} long" for c in _SEGMENT)
     dealt = texts.mapInArrow(_segments, schema).repartition("anchor").sortWithinPartitions(*_SEGMENT[:4])
     rows = written(dealt.mapInArrow(_match, schema), "segments")
-    settled = rows.filter("length < 0").select("doc_id", "start", (F.col("start") - F.col("length")).alias("end"))
+    settled = rows.filter("extent < 0").select("doc_id", "start", (F.col("start") - F.col("extent")).alias("end"))
 
-    mixed = rows.filter("length > 0")
+    mixed = rows.filter("extent > 0")
     large = mixed.groupBy("anchor").count().filter(F.col("count") > BLOCK)
     several = F.col("count").isNotNull()
     block = F.when(several, F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("count") / BLOCK))).otherwise(F.lit(0))
     wanted = mixed.join(large, "anchor", "left").select(
-        "doc_id", F.struct("anchor", block.cast("long").alias("block"), "start", "length", several.alias("several")).alias("s"))
+        "doc_id", F.struct("anchor", block.cast("long").alias("block"), "start", "extent", several.alias("several")).alias("s"))
     wanted = wanted.groupBy("doc_id").agg(F.collect_list("s").alias("wanted"))
     pieces = texts.join(wanted, "doc_id").select("doc_id", F.explode(F.transform("wanted", lambda s: F.struct(
         s["anchor"].alias("anchor"), s["block"].alias("block"), s["start"].alias("start"), s["several"].alias("several"),
-        F.substring("text", (s["start"] + 1).cast("int"), s["length"].cast("int")).alias("piece")))).alias("p")).select("doc_id", "p.*")
+        F.shiftright(s["extent"], 10).alias("place"),
+        F.substring("text", (s["start"] + 1).cast("int"), s["extent"].bitwiseAND(1023).cast("int")).alias("piece")))).alias("p")).select("doc_id", "p.*")
     found = written(pieces.repartition("anchor", "block").sortWithinPartitions("anchor", "block").mapInArrow(
         _search, ", ".join(f"{c} long" for c in _FOUND)), "repeats")
     final = found.filter("high = 0 and low = 0").select("doc_id", "start", "end")
