@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodforge.functions import geometry as G
+from lodforge.operators.graph import connected_components
 
 TOUCH_TOL = 0.01
 PAIR_CELL = 25.0
@@ -63,26 +64,8 @@ def touching_pairs(bld: DataFrame, tol: float = TOUCH_TOL, cell: float = PAIR_CE
     return j.filter(touch).select(F.col("a_bid").alias("a"), F.col("b_bid").alias("b"))
 
 
-def connected_blocks(bld: DataFrame, pairs: DataFrame, max_rounds: int = 1000,
-                     checkpoint_every: int = 5) -> DataFrame:
-    """Label every building with the smallest id of its connected block, and the block size.
-
-    Minimum-label propagation over the touching graph: each round is a distributed join and
-    aggregation; the loop ends when no label changes. The lineage is cut with a reliable checkpoint
-    every few rounds.
-    """
-    edges = pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = edges.checkpoint()
-    labels = bld.select("bid", F.col("bid").alias("label"))
-    for i in range(max_rounds):
-        prop = edges.join(labels.withColumnRenamed("bid", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("nl")).withColumnRenamed("a", "bid")
-        new = labels.join(prop, "bid", "left").select(
-            "bid", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("ch"))
-        new = new.checkpoint() if i % checkpoint_every == checkpoint_every - 1 else new.cache()
-        changed = new.filter("ch").limit(1).count()
-        labels = new.select("bid", "label")
-        if changed == 0:
-            break
+def connected_blocks(bld: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Label every building with the smallest id of its connected block, and the block size."""
+    labels = connected_components(bld.select(F.col("bid").alias("v")), pairs).withColumnRenamed("v", "bid")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("block_size"))
     return labels.join(sizes, "label").select("bid", F.col("label").alias("block_id"), "block_size")

@@ -28,12 +28,9 @@ def gps_year(gps_time: F.Column) -> F.Column:
     return F.year(F.date_from_unix_date(F.floor(unix_seconds / 86400).cast("int")))
 
 
-def source_names(point_sources: DataFrame, limit: int = 10_000) -> list[str]:
-    """Names of the configured surveys. The table is configuration; its size is checked, not assumed."""
-    rows = point_sources.select("source").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} point sources configured")
-    return sorted(r["source"] for r in rows)
+def source_names(point_sources: DataFrame) -> list[str]:
+    """Names of the configured surveys: one row each, written by hand, whatever the number of points."""
+    return sorted(r["source"] for r in point_sources.select("source").distinct().collect())
 
 
 def with_sources(df: DataFrame, names: list[str], col: str = "source") -> DataFrame:
@@ -248,7 +245,7 @@ def select_source(candidates: DataFrame, change: DataFrame, point_sources: DataF
         f"x.source = '{dim_source}' AND x.year > c1row.year)")
     newest = F.expr(
         "array_min(transform(filter(s, x -> x.usable), "
-        "x -> named_struct('ny', -x.year, 'source', x.source)))")
+        "x -> named_struct('undated', x.year IS NULL, 'ny', -x.year, 'source', x.source)))")
     best_effort = F.expr(
         "array_min(transform(filter(s, x -> x.inside_points > 0), "
         "x -> named_struct('nf', x.fraction IS NULL, 'f', x.fraction, 'source', x.source)))")

@@ -9,7 +9,6 @@ from lodforge.operators import coverage as cov
 from lodforge.operators import crop as cr
 
 TILE_SIZE = 1250.0
-EXACT_BELOW = 2000
 
 
 def listed_paths(point_sources: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def point_file_catalog(point_sources: DataFrame, points: DataFrame) -> DataFrame
     paths = listed_paths(point_sources)
     stats = file_stats(points).withColumnRenamed("file_name", "path")
     cfg = point_sources.select("source", F.col("year").alias("cfg_year"))
-    j = paths.join(stats, ["source", "path"], "left").join(F.broadcast(cfg), "source", "left")
+    j = paths.join(stats, ["source", "path"], "left").join(cfg, "source", "left")
     return j.select(
         "source", "path",
         F.coalesce("point_count", F.lit(0)).cast("long").alias("point_count"),
@@ -68,12 +67,12 @@ def ingest_report(points: DataFrame, point_sources: DataFrame) -> DataFrame:
         F.min(F.when(kept, F.col("z"))).alias("min_z"),
         F.max(F.when(kept, F.col("z"))).alias("max_z"),
     )
-    lists = F.broadcast(point_sources.select("source", F.split(F.col("paths"), r"\s+").alias("plist")))
-    return rep.join(lists, "source", "left").select(
+    listed = listed_paths(point_sources).select("source", F.col("path").alias("file_name"), F.lit(True).alias("on_list"))
+    return rep.join(listed, ["source", "file_name"], "left").select(
         "source", "file_name",
         F.col("rows").cast("long"), F.col("nodata_rows").cast("long"), F.col("repeated_rows").cast("long"),
         F.col("kept_rows").cast("long"),
-        F.coalesce(F.array_contains("plist", F.col("file_name")), F.lit(False)).alias("listed"),
+        F.coalesce("on_list", F.lit(False)).alias("listed"),
         "min_x", "max_x", "min_y", "max_y", "min_z", "max_z",
     )
 
@@ -93,7 +92,7 @@ def resolve_parameters(run_params: DataFrame, point_sources: DataFrame, dim_sour
     merged = general.join(kinds, ["kind", "name"], "full_outer")
     src = point_sources.select(
         "source", F.when(F.col("source") == dim_source, "dim").otherwise("lidar").alias("kind"))
-    return F.broadcast(src).join(merged, "kind").select(
+    return src.join(merged, "kind").select(
         "source", "kind", "name",
         F.coalesce("k", "g").alias("value"),
         F.col("k").isNotNull().alias("overridden"),
@@ -119,27 +118,15 @@ def approx_roof(crops: DataFrame, accuracy: int = 10000) -> DataFrame:
     ).select("bid", "source", "n", F.col("q")[0].alias("h_50p"), F.col("q")[1].alias("h_70p"), "h_max")
 
 
-def approx_tile_coverage(points: DataFrame, tile: float = TILE_SIZE, cell: float = cov.RASTER_CELL,
-                         rsd: float = 0.005, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Points and (approximately) distinct filled cells per tile and source.
+def tile_coverage(points: DataFrame, tile: float = TILE_SIZE, cell: float = cov.RASTER_CELL) -> DataFrame:
+    """Points and distinct filled cells per tile and source.
 
-    A HyperLogLog sketch per group gives the large counts without shuffling cell keys; groups whose
-    estimate is small are then counted exactly, so small counts carry no sketch error.
+    Points are counted per cell first, partly before the shuffle, so the second step only adds up cells.
     """
-    p = cr.clean_points(points).select(
+    cells = cr.clean_points(points).groupBy(
         "source",
         F.floor(F.col("x") / tile).alias("tile_x"), F.floor(F.col("y") / tile).alias("tile_y"),
         F.floor(F.col("x") / cell).alias("cx"), F.floor(F.col("y") / cell).alias("cy"),
-    )
-    est = p.groupBy("tile_x", "tile_y", "source").agg(
-        F.count(F.lit(1)).alias("points"),
-        F.approx_count_distinct(F.struct("cx", "cy"), rsd).alias("est"),
-    )
-    small = est.filter(F.col("est") < exact_below).select("tile_x", "tile_y", "source")
-    exact = (
-        p.join(small, ["tile_x", "tile_y", "source"], "left_semi")
-        .select("tile_x", "tile_y", "source", "cx", "cy").distinct()
-        .groupBy("tile_x", "tile_y", "source").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, ["tile_x", "tile_y", "source"], "left").select(
-        "tile_x", "tile_y", "source", "points", F.coalesce("exact", "est").cast("long").alias("filled_cells"))
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return cells.groupBy("tile_x", "tile_y", "source").agg(
+        F.sum("n").alias("points"), F.count(F.lit(1)).alias("filled_cells"))

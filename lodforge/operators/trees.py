@@ -24,7 +24,6 @@ def tree_ground_fill(trees: DataFrame, points: DataFrame, radius: float = GROUND
     """
     g = cr.clean_points(points).filter(F.col("classification") == 2).select(
         *cr.POINT_KEY, F.floor(F.col("x") / radius).alias("gx"), F.floor(F.col("y") / radius).alias("gy"))
-    g = g.repartition("gx", "gy")
     need = trees.filter(F.col("z").isNull()).select(
         "tree_id", F.col("x").alias("tx"), F.col("y").alias("ty"))
     probes = (

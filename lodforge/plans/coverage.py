@@ -15,6 +15,7 @@ from pyspark.storagelevel import StorageLevel
 from lodforge.operators import coverage as cov
 from lodforge.operators import crop as cr
 from lodforge.operators import footprints as fp
+from lodforge.session import new_work_dir
 from lodforge.sources import tables as tb
 
 
@@ -79,7 +80,7 @@ class CropStage:
         """Configured lidar surveys (every source but DIM) with points at any building."""
         lidar = self.point_sources.filter(F.col("source") != cov.DIM_SOURCE).select("source")
         present = lidar.join(self.crops.select("source").distinct(), "source", "left_semi")
-        return sorted(r["source"] for r in present.limit(10_001).collect())
+        return sorted(r["source"] for r in present.collect())
 
     @cached_property
     def change(self) -> DataFrame:
@@ -181,8 +182,13 @@ def local_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current cleaned outline per building, with its roles and version count."""
-    return fp.footprint_summary(tb.read_footprints_table(spark, data_dir))
+    """Current cleaned outline per building, with its roles and version count.
+
+    Ids without a usable outline are written, with the reason, to ``quarantined_footprints`` in the work folder.
+    """
+    footprints = tb.read_footprints_table(spark, data_dir)
+    fp.quarantined_footprints(footprints).write.parquet(new_work_dir(spark, "quarantined_footprints"))
+    return fp.footprint_summary(footprints)
 
 
 def footprint_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +214,6 @@ def ingest_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The no-data points go to a quarantine table beside them; the report per file is returned.
     """
     from lodforge.operators import surveys as sv
-    from lodforge.session import new_work_dir
     points = tb.read_points_table(spark, data_dir)
     out = new_work_dir(spark, "ingest")
     sv.kept_points(points).write.mode("overwrite").partitionBy("source").parquet(f"{out}/points")
@@ -231,7 +236,7 @@ def approx_roof_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_tile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct filled 0.5 m cells per tile and survey."""
     from lodforge.operators import surveys as sv
-    return sv.approx_tile_coverage(tb.read_points_table(spark, data_dir))
+    return sv.tile_coverage(tb.read_points_table(spark, data_dir))
 
 
 def survey_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:

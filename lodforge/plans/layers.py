@@ -12,6 +12,7 @@ from lodforge.operators import fit
 from lodforge.operators import footprints as fp
 from lodforge.operators import reconstruct as rc
 from lodforge.operators import tiles as tl
+from lodforge.operators import trees as tr
 from lodforge.plans import reconstruction as prc
 from lodforge.plans.city import CityModel
 from lodforge.plans.coverage import CropStage
@@ -180,18 +181,27 @@ def export_3d_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_3d_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tile tree with bounds in longitude and latitude, for streaming display."""
     t = export_3d_tiles(spark, data_dir)
-    t = pj.with_lonlat(t, "min_x", "min_y", "west", "south")
-    return pj.with_lonlat(t, "max_x", "max_y", "east", "north")
+    # The axes of the two systems are turned against each other, so every corner can be the outermost.
+    corners = [(x, y) for x in ("min_x", "max_x") for y in ("min_y", "max_y")]
+    for n, (x, y) in enumerate(corners):
+        t = pj.with_lonlat(t, x, y, f"_lon{n}", f"_lat{n}")
+    lons, lats = [f"_lon{n}" for n in range(4)], [f"_lat{n}" for n in range(4)]
+    return t.withColumns({"west": F.least(*lons), "south": F.least(*lats), "east": F.greatest(*lons),
+                          "north": F.greatest(*lats)}).drop(*lons, *lats)
 
 
 def export_instance_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quadtree of tree instances: per tile its bounds and instance count; leaves list the instances."""
-    trees = tb.read_tree_instances(spark, data_dir).select(
+    """A quadtree of tree instances: per tile its bounds and instance count; leaves list the instances.
+
+    Trees stand on the ground height of the register, else of nearby survey points; without either it is null.
+    """
+    register = tb.read_tree_instances(spark, data_dir)
+    ground = tr.tree_ground_fill(register, tb.read_points_table(spark, data_dir)).select("tree_id", "z_filled", "height_ok")
+    height = F.when(F.col("height_ok"), F.col("height_m")).otherwise(F.lit(0.0))
+    trees = register.join(ground, "tree_id").select(
         F.col("tree_id").cast("string").alias("id"), F.col("x").alias("min_x"), F.col("x").alias("max_x"),
-        F.col("y").alias("min_y"), F.col("y").alias("max_y"),
-        F.coalesce("z", F.lit(0.0)).alias("min_z"),
-        (F.coalesce("z", F.lit(0.0)) + F.coalesce("height_m", F.lit(0.0))).alias("max_z"),
-        F.lit(1).alias("triangles"), "model")
+        F.col("y").alias("min_y"), F.col("y").alias("max_y"), F.col("z_filled").alias("min_z"),
+        (F.col("z_filled") + height).alias("max_z"), F.lit(1).alias("triangles"), "model")
     return tl.quadtree(trees, weight="triangles", payload=["model"])
 
 

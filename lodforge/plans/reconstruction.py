@@ -16,9 +16,18 @@ from lodforge.plans.coverage import CropStage
 from lodforge.sources import tables as tb
 
 
+#: The settings that these jobs read.
+PARAMETERS = (
+    "plane_detect__k", "plane_detect__epsilon", "plane_detect__min_points", "plane_detect__normal_angle",
+    "plane_detect__ransac_cluster_epsilon", "plane_detect__ransac_probability", "plane_reg__angle", "plane_reg__offset",
+    "lod13__step_height", "clip_ground", "thres_reg_line_dist", "thres_reg_line_ext",
+)
+
+
 def _params(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    p = tb.read_run_params(spark, data_dir).filter(F.col("section") == "general").select("name", "value")
-    return {r["name"]: r["value"].strip() for r in p.limit(1000).collect()}
+    p = tb.read_run_params(spark, data_dir).filter(
+        (F.col("section") == "general") & F.col("name").isin(*PARAMETERS)).select("name", "value")
+    return {r["name"]: r["value"].strip() for r in p.collect()}
 
 
 def roof_points(stage: CropStage) -> DataFrame:
@@ -68,11 +77,16 @@ def regularize_planes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roof_raster(stage: CropStage) -> DataFrame:
-    """Per building and 0.5 m cell of its chosen survey: the highest roof point."""
+    """Per building and 0.5 m cell of its footprint: the highest roof point of its chosen survey.
+
+    Cells without a roof point take the height of the nearest cell that has one.
+    """
     ch = stage.choice.filter(F.col("source").isNotNull()).select("bid", "source")
     pts = stage.crops.filter(F.col("inside") & (F.col("classification") == 6)).join(ch, ["bid", "source"])
-    return pts.groupBy("bid", F.floor(F.col("x") / cov.RASTER_CELL).alias("cx"),
+    seen = pts.groupBy("bid", F.floor(F.col("x") / cov.RASTER_CELL).alias("cx"),
                        F.floor(F.col("y") / cov.RASTER_CELL).alias("cy")).agg(F.max("z").alias("h"))
+    cells = stage.cells.select("bid", "cx", "cy").join(seen, ["bid", "cx", "cy"], "left")
+    return rc.fill_nearest(cells, "h").filter(F.col("h").isNotNull())
 
 
 def lod13(stage: CropStage, step: float) -> DataFrame:
@@ -81,7 +95,6 @@ def lod13(stage: CropStage, step: float) -> DataFrame:
     parts = cells.groupBy("bid", "part").agg(
         F.count(F.lit(1)).alias("cells"), F.percentile("h", F.lit(0.7)).alias("h_70p"),
         F.min("h").alias("h_min"), F.max("h").alias("h_max"), F.percentile("h", F.lit(0.5)).alias("h_50p"))
-    parts = parts.filter(F.col("cells") >= rc.MIN_PART_CELLS)
     area = F.col("cells") * (cov.RASTER_CELL ** 2)
     return parts.join(g, "bid", "left").withColumn("area", area).withColumn(
         "volume", area * (F.col("h_70p") - F.col("h_ground")))
@@ -141,7 +154,7 @@ def reconstruction_summary(s: CropStage, prm: dict[str, str]) -> DataFrame:
         F.when(~F.col("block_only"), F.col("lod13_parts")).alias("lod13_parts"),
         F.when(~F.col("block_only"), F.col("lod13_volume")).alias("lod13_volume"),
         roof.alias("roof_type"), status.alias("status"),
-        (status != "reconstructed").alias("incomplete"),
+        (~status.isin("reconstructed", "block_only")).alias("incomplete"),
     )
 
 
@@ -164,7 +177,7 @@ def _partition(spark: SparkSession, data_dir: str):
     refit = rc.covariance_normal(lab.filter(F.col("plane_id").isNotNull()), ["bid", "source", "plane_id"])
     terms = sv.resolve_parameters(tb.read_run_params(spark, data_dir), s.point_sources).filter(
         F.col("name") == "optimisation_data_term").select("source", F.col("value").cast("double").alias("data_term"))
-    per_building = s.choice.select("bid", "source").join(F.broadcast(terms), "source")
+    per_building = s.choice.select("bid", "source").join(terms, "source")
     faces = rc.partition_roof(roof_raster(s), lab, refit, per_building)
     return s, faces, refit
 
@@ -177,7 +190,6 @@ def partition_roof(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile("h", F.lit(0.5)).alias("h_50p"))
     out = out.join(refit.select("bid", "plane_id", F.degrees(F.acos(F.abs(F.col("n.z")))).alias("slope_deg")),
                    ["bid", "plane_id"], "left")
-    out = out.filter(F.col("cells") >= rc.MIN_PART_CELLS)
     return out.withColumn("area", F.col("cells") * cov.RASTER_CELL ** 2).withColumnRenamed("bid", "identificatie")
 
 
@@ -190,12 +202,10 @@ def extrude_lod22(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum((F.col("h") - F.col("h_ground")) * cov.RASTER_CELL ** 2).alias("volume"))
     per_face = per_face.join(refit.select("bid", "plane_id", F.degrees(F.acos(F.abs(F.col("n.z")))).alias("slope")),
                              ["bid", "plane_id"], "left")
-    per_face = per_face.join(faces.groupBy("bid", "face").agg(F.count(F.lit(1)).alias("cells")), ["bid", "face"])
-    major = F.col("cells") >= rc.MIN_PART_CELLS
     return per_face.groupBy("bid").agg(
-        F.count_if(major).alias("roof_faces"), F.sum("volume").alias("volume"),
-        F.max(F.when(major, F.col("slope"))).alias("max_slope_deg"),
-        F.when(F.max(F.when(major, F.col("slope"))) > 5, "sloped").when(F.count_if(major) > 1, "multi_flat")
+        F.count(F.lit(1)).alias("roof_faces"), F.sum("volume").alias("volume"),
+        F.max("slope").alias("max_slope_deg"),
+        F.when(F.max("slope") > 5, "sloped").when(F.count(F.lit(1)) > 1, "multi_flat")
         .otherwise("flat").alias("roof_type"),
     ).withColumnRenamed("bid", "identificatie")
 

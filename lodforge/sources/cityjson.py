@@ -70,6 +70,16 @@ SHELLS = "array<array<array<array<bigint>>>>"
 SURFACES = "array<array<array<bigint>>>"
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value.
+
+    JSON readers accept objects that end early and stop at the end of the first value. Put into a list
+    and into an object, a text that is cut off or goes on after its value breaks at least one of them.
+    """
+    return (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+            & F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull())
+
+
 def parse_features(lines: DataFrame) -> DataFrame:
     """Parse the feature lines of ``city_features``-shaped rows.
 
@@ -78,7 +88,7 @@ def parse_features(lines: DataFrame) -> DataFrame:
     """
     rows = lines.filter(F.col("file_name") != HEADER_FILE).dropDuplicates(["run_id", "file_name", "written_at", "line"])
     f = F.from_json("line", FEATURE, {"mode": "PERMISSIVE"})
-    return rows.withColumn("f", f).withColumn(
+    return rows.withColumn("f", F.when(is_one_json_value(F.col("line")), f)).withColumn(
         "valid", F.coalesce(F.col("f.type") == F.lit(FEATURE_TYPE), F.lit(False)) & F.col("f.id").isNotNull())
 
 
