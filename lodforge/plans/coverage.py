@@ -14,7 +14,9 @@ from pyspark.storagelevel import StorageLevel
 
 from lodforge.operators import coverage as cov
 from lodforge.operators import crop as cr
+from lodforge.operators import envelope as en
 from lodforge.operators import footprints as fp
+from lodforge.operators import unregistered as un
 from lodforge.session import new_work_dir
 from lodforge.sources import tables as tb
 
@@ -169,6 +171,19 @@ def building_height_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ident(out.select("bid", "source", "reason", "h_ground", F.col("h_roof").alias("h_70p"), "volume"))
 
 
+def building_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outer walls, walls shared with neighbours and compactness per building, for heat demand estimates."""
+    s = CropStage(spark, data_dir)
+    blocks = cov.extrude_lod12(s.buildings, s.choice, s.metrics).checkpoint()
+    return _ident(en.building_envelope(s.buildings, blocks))
+
+
+def find_unregistered_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites where surveys see a building without a usable outline, as a work list for registry staff."""
+    b = fp.buildings(tb.read_footprints_table(spark, data_dir))
+    return un.stray_sites(un.stray_points(tb.read_points_table(spark, data_dir), b))
+
+
 def assign_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processing tile of each building."""
     b = fp.buildings(tb.read_footprints_table(spark, data_dir))
