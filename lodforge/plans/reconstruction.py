@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lodforge.operators import coverage as cov
 from lodforge.operators import reconstruct as rc
+from lodforge.operators import solids as so
 from lodforge.plans.coverage import CropStage
 from lodforge.sources import tables as tb
 
@@ -100,11 +101,37 @@ def lod13(stage: CropStage, step: float) -> DataFrame:
         "volume", area * (F.col("h_70p") - F.col("h_ground")))
 
 
+def ground_heights(s: CropStage) -> DataFrame:
+    """Ground height of each building by its chosen survey."""
+    return s.metrics.join(s.choice.select("bid", "source"), ["bid", "source"]).select("bid", "h_ground")
+
+
+def flat_solids(s: CropStage, cells: DataFrame, lod: str) -> DataFrame:
+    """Solids whose roof parts (bid, cx, cy, part, h) are flat at their 70th percentile height."""
+    faces = cells.withColumnRenamed("part", "face")
+    planes = faces.groupBy("bid", "face").agg(F.percentile("h", F.lit(0.7)).alias("pz")).select(
+        "bid", "face", F.lit(0.0).alias("px"), F.lit(0.0).alias("py"), "pz", F.lit(0.0).alias("gx"), F.lit(0.0).alias("gy"))
+    return so.build_solids(s.buildings, faces, planes, ground_heights(s), lod)
+
+
+def sloped_solids(s: CropStage, faces: DataFrame, refit: DataFrame) -> DataFrame:
+    """LoD 2.2 solids: every roof face lies on its plane."""
+    n = F.col("n")
+    planes = faces.select("bid", "face", "plane_id").distinct().join(refit, ["bid", "plane_id"]).select(
+        "bid", "face", F.col("mx").alias("px"), F.col("my").alias("py"), F.col("mz").alias("pz"),
+        (-n.x / n.z).alias("gx"), (-n.y / n.z).alias("gy"))
+    return so.build_solids(s.buildings, faces, planes, ground_heights(s), "2.2")
+
+
 def extrude_lod13(spark: SparkSession, data_dir: str) -> DataFrame:
-    """LoD 1.3 blocks: raster parts merged where heights differ less than the step, each flat at its 70th percentile."""
-    prm = _params(spark, data_dir)
-    out = lod13(CropStage(spark, data_dir), float(prm.get("lod13__step_height", rc.STEP_HEIGHT)))
-    return out.withColumnRenamed("bid", "identificatie")
+    """LoD 1.3 solids: roof parts merged where heights differ less than the step, each flat at its 70th percentile.
+
+    One row per face: 0 floor, 1 roof (with its part), 2 outer and 3 inner wall; corners in whole millimetres.
+    """
+    s = CropStage(spark, data_dir)
+    step = float(_params(spark, data_dir).get("lod13__step_height", rc.STEP_HEIGHT))
+    cells = rc.lod13_parts(roof_raster(s), step).checkpoint()
+    return flat_solids(s, cells, "1.3").withColumnRenamed("bid", "identificatie")
 
 
 def clip_ground(spark: SparkSession, data_dir: str, max_ground_share: float = 0.5) -> DataFrame:
@@ -194,20 +221,9 @@ def partition_roof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extrude_lod22(spark: SparkSession, data_dir: str) -> DataFrame:
-    """LoD 2.2 per building: roof faces on their planes from ground level; volume, faces, slopes."""
+    """LoD 2.2 solids: sloped roof faces on their planes, with walls and floor, as rows like those of LoD 1.3."""
     s, faces, refit = _partition(spark, data_dir)
-    g = s.metrics.join(s.choice.select("bid", "source"), ["bid", "source"]).select("bid", "h_ground")
-    cells = faces.join(g, "bid")
-    per_face = cells.groupBy("bid", "face", "plane_id").agg(
-        F.sum((F.col("h") - F.col("h_ground")) * cov.RASTER_CELL ** 2).alias("volume"))
-    per_face = per_face.join(refit.select("bid", "plane_id", F.degrees(F.acos(F.abs(F.col("n.z")))).alias("slope")),
-                             ["bid", "plane_id"], "left")
-    return per_face.groupBy("bid").agg(
-        F.count(F.lit(1)).alias("roof_faces"), F.sum("volume").alias("volume"),
-        F.max("slope").alias("max_slope_deg"),
-        F.when(F.max("slope") > 5, "sloped").when(F.count(F.lit(1)) > 1, "multi_flat")
-        .otherwise("flat").alias("roof_type"),
-    ).withColumnRenamed("bid", "identificatie")
+    return sloped_solids(s, faces.checkpoint(), refit).withColumnRenamed("bid", "identificatie")
 
 
 def plane_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
