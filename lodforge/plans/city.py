@@ -15,8 +15,10 @@ from lodforge.sources import tables as tb
 class CityModel:
     """Latest features of a ``city_features``-shaped table and the tables derived from them."""
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame | None, features: DataFrame | None = None):
         self.lines = lines
+        if features is not None:
+            self.features = features
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "CityModel":

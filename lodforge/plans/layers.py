@@ -10,7 +10,6 @@ from lodforge.operators import city as ct
 from lodforge.operators import coverage as cov
 from lodforge.operators import fit
 from lodforge.operators import footprints as fp
-from lodforge.operators import reconstruct as rc
 from lodforge.operators import tiles as tl
 from lodforge.operators import trees as tr
 from lodforge.plans import reconstruction as prc
@@ -60,9 +59,15 @@ def model_measures(model: CityModel, stage: CropStage) -> DataFrame:
 
 
 def layer_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The building layer: one row per building with its outline, registry columns and measures."""
-    s = CropStage(spark, data_dir)
-    m = CityModel.from_dir(spark, data_dir)
+    """The building layer: one row per building with its outline, registry columns and measures of its latest model."""
+    return building_layer(CropStage(spark, data_dir), CityModel.from_dir(spark, data_dir))
+
+
+def building_layer(s: CropStage, m: CityModel) -> DataFrame:
+    """The building layer of one crop stage and one city model.
+
+    A building is incomplete if its chosen survey gives no block.
+    """
     names = s.names
     b = fp.buildings(s.footprints, registry=True)
     metrics = s.candidates.select("bid", "source", "fraction")
@@ -87,8 +92,9 @@ def layer_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
             wide_m = wide_m.withColumnRenamed(f"{lod}_{k}", f"b3_{k}_lod{_lod_suffix(lod)}")
     roof = ct.classify_roof(m.objects, m.face_measures).select(
         F.col("identificatie").alias("bid"), F.col("roof_type").alias("b3_dak_type"))
-    recon = prc.reconstruction_summary(s, prc._params(spark, data_dir)).select(
-        F.col("identificatie").alias("bid"), F.col("incomplete").alias("b3_reconstructie_onvolledig"))
+    built = cov.extrude_lod12(s.buildings, s.choice, s.metrics).select("bid", F.lit(False).alias("missing"))
+    recon = s.buildings.select("bid").join(built, "bid", "left").select(
+        "bid", F.coalesce("missing", F.lit(True)).alias("b3_reconstructie_onvolledig"))
     ch = s.choice.select("bid", F.col("source").alias("b3_pw_bron"), F.col("year").alias("b3_pw_datum"),
                          F.col("reason").alias("b3_pw_selectie_reden"))
     g = s.metrics.join(s.choice.select("bid", "source"), ["bid", "source"]).select(
@@ -110,54 +116,39 @@ def layer_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.drop("bid")
 
 
-def roof_part_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roof parts per lod with three ids and four heights: LoD 1.2 one part per building, LoD 1.3 the
-    raster height groups (heights over the 0.5 m roof raster of the chosen survey)."""
-    s = CropStage(spark, data_dir)
-    prm = prc._params(spark, data_dir)
-    raster = prc.roof_raster(s)
-    whole = raster.groupBy("bid").agg(
-        F.min("h").alias("b3_h_min"), F.percentile("h", F.lit(0.5)).alias("b3_h_50p"),
-        F.percentile("h", F.lit(0.7)).alias("b3_h_70p"), F.max("h").alias("b3_h_max")).withColumn(
-        "b3_dd_id", F.lit(0)).withColumn("lod", F.lit("1.2"))
-    step = float(prm.get("lod13__step_height", rc.STEP_HEIGHT))
-    p13 = prc.lod13(s, step).select(
-        "bid", F.dense_rank().over(Window.partitionBy("bid").orderBy("part")).alias("rank"),
-        F.col("h_min").alias("b3_h_min"), F.col("h_50p").alias("b3_h_50p"), F.col("h_70p").alias("b3_h_70p"),
-        F.col("h_max").alias("b3_h_max")).withColumn("b3_dd_id", F.col("rank") - 1).drop("rank").withColumn(
-        "lod", F.lit("1.3"))
-    cols = ["bid", "lod", "b3_dd_id", "b3_h_min", "b3_h_50p", "b3_h_70p", "b3_h_max"]
-    out = whole.select(*cols).unionByName(p13.select(*cols))
-    return out.select(F.col("bid").alias("identificatie"), F.lit(0).alias("b3_pand_deel_id"), *cols[1:])
+def roof_part_rows(r: prc.Reconstruction) -> DataFrame:
+    """Roof parts per level of detail with three ids, four heights over the 0.5 m raster and their outline."""
+    rank = F.dense_rank().over(Window.partitionBy("bid", "lod").orderBy("face")) - 1
+    return r.roof_parts().select(F.col("bid").alias("identificatie"), F.lit(0).alias("b3_pand_deel_id"), "lod", rank.alias("b3_dd_id"),
+                                 *[F.col(h).alias(f"b3_{h}") for h in ("h_min", "h_50p", "h_70p", "h_max")], "wkt")
 
 
 def layer_roof_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 2D roof-part layers (LoD 1.2 and 1.3) as one table keyed by building, lod and part."""
-    return roof_part_rows(spark, data_dir)
+    """The 2D roof-part layers (LoD 1.2, 1.3 and 2.2) as one table keyed by building, lod and part."""
+    return roof_part_rows(prc.Reconstruction(spark, data_dir))
 
 
 def export_gis_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the building layer, the roof-part layers and the solid layers, partitioned by tile."""
-    b = fp.assign_tiles(fp.buildings(tb.read_footprints_table(spark, data_dir))).select(
-        F.col("bid").alias("identificatie"), "tile_x", "tile_y")
+    """Write the building layer, three roof-part layers and three solid layers, partitioned by tile."""
+    return write_gis_layers(prc.Reconstruction(spark, data_dir), CityModel.from_dir(spark, data_dir))
+
+
+def write_gis_layers(r: prc.Reconstruction, m: CityModel) -> DataFrame:
+    """Write the seven layers of a reconstruction and a city model; returns the rows per layer."""
+    spark = r.spark
+    b = fp.assign_tiles(r.stage.buildings).select(F.col("bid").alias("identificatie"), "tile_x", "tile_y")
     out = new_work_dir(spark, "gis_layers")
-    layers = {"pand": layer_buildings(spark, data_dir)}
-    parts = roof_part_rows(spark, data_dir)
-    for lod in ("1.2", "1.3"):
-        layers[f"lod{_lod_suffix(lod)}_2d"] = parts.filter(F.col("lod") == lod)
-    solids = ct.layer_solids(CityModel.from_dir(spark, data_dir).objects)
+    layers = {"pand": building_layer(r.stage, m)}
+    parts, solids = roof_part_rows(r).checkpoint(), ct.layer_solids(m.objects).checkpoint()
     for lod in LODS:
+        layers[f"lod{_lod_suffix(lod)}_2d"] = parts.filter(F.col("lod") == lod)
         layers[f"lod{_lod_suffix(lod)}_3d"] = solids.filter(F.col("lod") == lod)
-    counts = []
+    counts = None
     for name, df in layers.items():
-        df.join(b, "identificatie", "left").write.mode("overwrite").partitionBy("tile_x", "tile_y").parquet(
-            f"{out}/{name}")
-        counts.append(spark.read.parquet(f"{out}/{name}").agg(F.lit(name).alias("layer"),
-                                                              F.count(F.lit(1)).alias("rows")))
-    res = counts[0]
-    for c in counts[1:]:
-        res = res.unionByName(c)
-    return res
+        df.join(b, "identificatie", "left").repartition("tile_x", "tile_y").write.partitionBy("tile_x", "tile_y").parquet(f"{out}/{name}")
+        rows = spark.read.parquet(f"{out}/{name}").agg(F.lit(name).alias("layer"), F.count(F.lit(1)).alias("rows"))
+        counts = rows if counts is None else counts.unionByName(rows)
+    return counts
 
 
 def building_meshes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reconstruction jobs: normals, planes, LoD 1.3 parts, terrain clipping and the per-building summary.
+"""Reconstruction jobs: normals, planes, roof parts, solids, terrain clipping and the per-building summary.
 
 They work on the roof points (class 6, inside) of each building's chosen survey.
 """
@@ -6,6 +6,7 @@ They work on the roof points (class 6, inside) of each building's chosen survey.
 from __future__ import annotations
 
 import math
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from lodforge.operators import coverage as cov
 from lodforge.operators import reconstruct as rc
 from lodforge.operators import solids as so
 from lodforge.plans.coverage import CropStage
+from lodforge.session import new_work_dir
+from lodforge.sinks import cityjson as cw
 from lodforge.sources import tables as tb
 
 
@@ -106,21 +109,98 @@ def ground_heights(s: CropStage) -> DataFrame:
     return s.metrics.join(s.choice.select("bid", "source"), ["bid", "source"]).select("bid", "h_ground")
 
 
-def flat_solids(s: CropStage, cells: DataFrame, lod: str) -> DataFrame:
-    """Solids whose roof parts (bid, cx, cy, part, h) are flat at their 70th percentile height."""
-    faces = cells.withColumnRenamed("part", "face")
-    planes = faces.groupBy("bid", "face").agg(F.percentile("h", F.lit(0.7)).alias("pz")).select(
-        "bid", "face", F.lit(0.0).alias("px"), F.lit(0.0).alias("py"), "pz", F.lit(0.0).alias("gx"), F.lit(0.0).alias("gy"))
-    return so.build_solids(s.buildings, faces, planes, ground_heights(s), lod)
+def flat_planes(faces: DataFrame, *keys: str) -> DataFrame:
+    """Level planes at the 70th percentile height of each roof part."""
+    zero = [F.lit(0.0).alias(c) for c in ("px", "py", "gx", "gy")]
+    return faces.groupBy("bid", "face", *keys).agg(F.percentile("h", F.lit(0.7)).alias("pz")).select("bid", "face", *keys, "pz", *zero)
 
 
-def sloped_solids(s: CropStage, faces: DataFrame, refit: DataFrame) -> DataFrame:
-    """LoD 2.2 solids: every roof face lies on its plane."""
+def face_planes(faces: DataFrame, refit: DataFrame) -> DataFrame:
+    """The plane of each sloped roof face: a point and the slopes along x and y."""
     n = F.col("n")
-    planes = faces.select("bid", "face", "plane_id").distinct().join(refit, ["bid", "plane_id"]).select(
+    return faces.select("bid", "face", "plane_id").distinct().join(refit, ["bid", "plane_id"]).select(
         "bid", "face", F.col("mx").alias("px"), F.col("my").alias("py"), F.col("mz").alias("pz"),
         (-n.x / n.z).alias("gx"), (-n.y / n.z).alias("gy"))
-    return so.build_solids(s.buildings, faces, planes, ground_heights(s), "2.2")
+
+
+class Reconstruction:
+    """Roof faces and solids of every building at its levels of detail: 1.2, and 1.3 and 2.2 unless only a block is built."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, stage: CropStage | None = None):
+        self.spark, self.data_dir = spark, data_dir
+        self.stage = stage or CropStage(spark, data_dir)
+
+    @cached_property
+    def route(self) -> DataFrame:
+        return cov.route_lod(self.stage.buildings, self.stage.choice)
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        return cov.extrude_lod12(self.stage.buildings, self.stage.choice, self.stage.metrics).checkpoint()
+
+    @cached_property
+    def _roofs(self) -> tuple[DataFrame, DataFrame]:
+        """Raster cells (bid, lod, cx, cy, face, h) and planes (bid, lod, face, ...) of all roof faces."""
+        s = self.stage
+        _, sloped, refit = _partition(self.spark, self.data_dir, s)
+        sloped = sloped.checkpoint()
+        raster = roof_raster(s).checkpoint()
+        step = float(_params(self.spark, self.data_dir).get("lod13__step_height", rc.STEP_HEIGHT))
+        parts = rc.lod13_parts(raster, step).withColumnRenamed("part", "face").checkpoint()
+        whole = raster.withColumn("face", F.lit(0).cast("long"))
+        level = self.blocks.select("bid", F.lit(0).cast("long").alias("face"), F.col("h_roof").alias("pz"),
+                                   *[F.lit(0.0).alias(c) for c in ("px", "py", "gx", "gy")])
+        detailed = self.route.filter(~F.col("block_only")).select("bid")
+        columns = ["bid", "cx", "cy", "face", "h"]
+        cells, planes = whole.select(*columns, F.lit("1.2").alias("lod")), level.withColumn("lod", F.lit("1.2"))
+        for lod, faces, its in (("1.3", parts, flat_planes(parts)), ("2.2", sloped, face_planes(sloped, refit))):
+            cells = cells.unionByName(faces.join(detailed, "bid", "left_semi").select(*columns, F.lit(lod).alias("lod")))
+            planes = planes.unionByName(its.join(detailed, "bid", "left_semi").withColumn("lod", F.lit(lod)))
+        return cells.checkpoint(), planes.checkpoint()
+
+    @cached_property
+    def solids(self) -> DataFrame:
+        """Faces of all solids: (bid, lod, label, face, ring). Each building and level of detail is built on its own."""
+        def keyed(df):
+            return df.withColumn("bid", F.concat("lod", F.lit(" "), "bid")).drop("lod")
+
+        cells, planes = self._roofs
+        built = cells.select("bid", "lod").distinct()
+        out = so.build_solids(keyed(self.stage.buildings.select("bid", "edges").join(built, "bid")), keyed(cells), keyed(planes),
+                              keyed(ground_heights(self.stage).join(built, "bid")), "")
+        return out.withColumn("lod", F.substring_index("bid", " ", 1)).withColumn("bid", F.expr("substr(bid, 5)")).checkpoint()
+
+    def features(self, run_id: str, translate: tuple[float, float, float]) -> DataFrame:
+        """City features of all solids."""
+        return cw.solid_features(self.stage.buildings, ground_heights(self.stage), self.solids, run_id, translate)
+
+    def roof_parts(self) -> DataFrame:
+        """Each roof part with its outline and the heights of its raster cells."""
+        cells, _ = self._roofs
+        heights = cells.groupBy("bid", "lod", "face").agg(
+            F.min("h").alias("h_min"), F.percentile("h", F.lit(0.5)).alias("h_50p"),
+            F.percentile("h", F.lit(0.7)).alias("h_70p"), F.max("h").alias("h_max"))
+        corner = "concat(CAST(CAST(p.x / 1000D AS DECIMAL(24,3)) AS STRING), ' ', CAST(CAST(p.y / 1000D AS DECIMAL(24,3)) AS STRING))"
+        polygon = F.expr(f"concat('((', array_join(transform(concat(ring, slice(ring, 1, 1)), p -> {corner}), ','), '))')")
+        outlines = self.solids.filter("label = 1").groupBy("bid", "lod", "face").agg(F.concat(
+            F.lit("MULTIPOLYGON("), F.array_join(F.sort_array(F.collect_list(polygon)), ","), F.lit(")")).alias("wkt"))
+        return outlines.join(heights, ["bid", "lod", "face"])
+
+    def summary(self) -> DataFrame:
+        """One row per building: route, roof faces, volume and validity per level of detail, and a status.
+
+        A building that cannot be built has a status that says why; it never fails the job.
+        """
+        made = so.solid_summary(self.solids)
+        wide = made.groupBy("bid").agg(*[
+            F.max(F.when(F.col("lod") == lod, F.col(c))).alias(f"lod{lod.replace('.', '')}_{c}")
+            for lod in ("1.2", "1.3", "2.2") for c in ("roof_faces", "volume", "valid")])
+        j = self.stage.buildings.select("bid").join(self.stage.choice.select("bid", "source", "reason"), "bid", "left").join(
+            self.route.select("bid", "block_only"), "bid", "left").join(wide, "bid", "left")
+        status = (F.when(F.col("reason") == "no_points", "no_points").when(F.col("lod12_volume").isNull(), "no_roof_points")
+                  .when(F.col("block_only"), "block_only").when(F.col("lod22_volume").isNull(), "no_roof_planes").otherwise("reconstructed"))
+        return j.withColumn("status", status).withColumn(
+            "incomplete", ~F.col("status").isin("reconstructed", "block_only")).drop("reason")
 
 
 def extrude_lod13(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +210,8 @@ def extrude_lod13(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = CropStage(spark, data_dir)
     step = float(_params(spark, data_dir).get("lod13__step_height", rc.STEP_HEIGHT))
-    cells = rc.lod13_parts(roof_raster(s), step).checkpoint()
-    return flat_solids(s, cells, "1.3").withColumnRenamed("bid", "identificatie")
+    faces = rc.lod13_parts(roof_raster(s), step).withColumnRenamed("part", "face").checkpoint()
+    return so.build_solids(s.buildings, faces, flat_planes(faces), ground_heights(s), "1.3").withColumnRenamed("bid", "identificatie")
 
 
 def clip_ground(spark: SparkSession, data_dir: str, max_ground_share: float = 0.5) -> DataFrame:
@@ -155,42 +235,18 @@ def clip_ground(spark: SparkSession, data_dir: str, max_ground_share: float = 0.
 
 
 def reconstruct_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per building: route, LoD 1.2 block, LoD 1.3 parts and volume, roof type and a status.
+    """Build the solids of every building at LoD 1.2, 1.3 and 2.2, write them and report one row per building."""
+    r = Reconstruction(spark, data_dir)
+    r.solids.write.parquet(new_work_dir(spark, "solids"))
+    return r.summary().withColumnRenamed("bid", "identificatie")
 
-    One building's failure (no points, no roof points) is a status value, never a failed job.
-    """
-    return reconstruction_summary(CropStage(spark, data_dir), _params(spark, data_dir))
-
-
-def reconstruction_summary(s: CropStage, prm: dict[str, str]) -> DataFrame:
-    """The per-building reconstruction summary over an existing crop stage."""
-    route = cov.route_lod(s.buildings, s.choice)
-    l12 = cov.extrude_lod12(s.buildings, s.choice, s.metrics).select(
-        "bid", F.col("h_roof").alias("lod12_h"), F.col("volume").alias("lod12_volume"))
-    l13 = lod13(s, float(prm.get("lod13__step_height", rc.STEP_HEIGHT))).groupBy("bid").agg(
-        F.count(F.lit(1)).alias("lod13_parts"), F.sum("volume").alias("lod13_volume"),
-        (F.max("h_70p") - F.min("h_70p")).alias("lod13_spread"))
-    j = (s.buildings.select("bid").join(s.choice.select("bid", "source", "reason"), "bid", "left")
-         .join(route, "bid", "left").join(l12, "bid", "left").join(l13, "bid", "left"))
-    status = (F.when(F.col("reason") == "no_points", "no_points")
-              .when(F.col("lod12_volume").isNull(), "no_roof_points")
-              .when(F.col("block_only"), "block_only").otherwise("reconstructed"))
-    roof = F.when(F.col("lod13_parts").isNull(), None).when(F.col("lod13_parts") > 1, "multi_flat").otherwise("flat")
-    return j.select(
-        F.col("bid").alias("identificatie"), "source", "block_only", "lod12_h", "lod12_volume",
-        F.when(~F.col("block_only"), F.col("lod13_parts")).alias("lod13_parts"),
-        F.when(~F.col("block_only"), F.col("lod13_volume")).alias("lod13_volume"),
-        roof.alias("roof_type"), status.alias("status"),
-        (~status.isin("reconstructed", "block_only")).alias("incomplete"),
-    )
-
-
-def _partition(spark: SparkSession, data_dir: str):
+
+def _partition(spark: SparkSession, data_dir: str, stage: CropStage | None = None):
     """Roof faces of every building: planes, merged, assigned to raster cells with the data term."""
     from lodforge.operators import surveys as sv
 
     prm = _params(spark, data_dir)
-    s = CropStage(spark, data_dir)
+    s = stage or CropStage(spark, data_dir)
     pts = roof_points(s)
     normals, _ = rc.point_normals(pts, int(prm.get("plane_detect__k", rc.KNN_K)))
     labelled, planes = rc.detect_planes(
@@ -223,7 +279,9 @@ def partition_roof(spark: SparkSession, data_dir: str) -> DataFrame:
 def extrude_lod22(spark: SparkSession, data_dir: str) -> DataFrame:
     """LoD 2.2 solids: sloped roof faces on their planes, with walls and floor, as rows like those of LoD 1.3."""
     s, faces, refit = _partition(spark, data_dir)
-    return sloped_solids(s, faces.checkpoint(), refit).withColumnRenamed("bid", "identificatie")
+    faces = faces.checkpoint()
+    return so.build_solids(s.buildings, faces, face_planes(faces, refit), ground_heights(s), "2.2").withColumnRenamed(
+        "bid", "identificatie")
 
 
 def plane_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
