@@ -54,7 +54,7 @@ def point_normals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _planes(spark: SparkSession, data_dir: str):
     prm = _params(spark, data_dir)
     pts = roof_points(CropStage(spark, data_dir))
-    normals, _ = rc.point_normals(pts, int(prm.get("plane_detect__k", rc.KNN_K)))
+    normals = rc.local_normals(pts)
     return rc.detect_planes(
         normals,
         epsilon=float(prm.get("plane_detect__epsilon", rc.PLANE_EPSILON)),
@@ -248,7 +248,7 @@ def _partition(spark: SparkSession, data_dir: str, stage: CropStage | None = Non
     prm = _params(spark, data_dir)
     s = stage or CropStage(spark, data_dir)
     pts = roof_points(s)
-    normals, _ = rc.point_normals(pts, int(prm.get("plane_detect__k", rc.KNN_K)))
+    normals = rc.local_normals(pts)
     labelled, planes = rc.detect_planes(
         normals, epsilon=float(prm.get("plane_detect__epsilon", rc.PLANE_EPSILON)),
         min_points=int(prm.get("plane_detect__min_points", rc.PLANE_MIN_POINTS)),
