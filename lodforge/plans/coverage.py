@@ -97,6 +97,12 @@ class CropStage:
     def choice(self) -> DataFrame:
         return cov.select_source(self.candidates, self.change, self.point_sources)
 
+    def settle(self) -> "CropStage":
+        """Write the tables per building that many later steps read, so that each is computed and planned once."""
+        for name in ("buildings", "metrics", "choice"):
+            setattr(self, name, getattr(self, name).checkpoint())
+        return self
+
 
 def _ident(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("bid", "identificatie")

@@ -128,7 +128,7 @@ class Reconstruction:
 
     def __init__(self, spark: SparkSession, data_dir: str, stage: CropStage | None = None):
         self.spark, self.data_dir = spark, data_dir
-        self.stage = stage or CropStage(spark, data_dir)
+        self.stage = (stage or CropStage(spark, data_dir)).settle()
 
     @cached_property
     def route(self) -> DataFrame:
@@ -208,7 +208,7 @@ def extrude_lod13(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per face: 0 floor, 1 roof (with its part), 2 outer and 3 inner wall; corners in whole millimetres.
     """
-    s = CropStage(spark, data_dir)
+    s = CropStage(spark, data_dir).settle()
     step = float(_params(spark, data_dir).get("lod13__step_height", rc.STEP_HEIGHT))
     faces = rc.lod13_parts(roof_raster(s), step).withColumnRenamed("part", "face").checkpoint()
     return so.build_solids(s.buildings, faces, flat_planes(faces), ground_heights(s), "1.3").withColumnRenamed("bid", "identificatie")
@@ -217,7 +217,7 @@ def extrude_lod13(spark: SparkSession, data_dir: str) -> DataFrame:
 def clip_ground(spark: SparkSession, data_dir: str, max_ground_share: float = 0.5) -> DataFrame:
     """LoD 1.3 parts with their share of ground points; parts that are really terrain are flagged and dropped."""
     prm = _params(spark, data_dir)
-    s = CropStage(spark, data_dir)
+    s = CropStage(spark, data_dir).settle()
     parts = lod13(s, float(prm.get("lod13__step_height", rc.STEP_HEIGHT)))
     cells = rc.lod13_parts(roof_raster(s), float(prm.get("lod13__step_height", rc.STEP_HEIGHT)))
     ch = s.choice.filter(F.col("source").isNotNull()).select("bid", "source")
@@ -246,7 +246,7 @@ def _partition(spark: SparkSession, data_dir: str, stage: CropStage | None = Non
     from lodforge.operators import surveys as sv
 
     prm = _params(spark, data_dir)
-    s = stage or CropStage(spark, data_dir)
+    s = stage or CropStage(spark, data_dir).settle()
     pts = roof_points(s)
     normals = rc.local_normals(pts)
     labelled, planes = rc.detect_planes(
