@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodforge.llm.common import table, text_or_empty, written
+from lodforge.llm.common import numbered, table, text_or_empty, written
 from lodforge.llm.suffix_array import suffix_array
 
 #: Length of the strings that may not repeat.
@@ -55,7 +55,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 #: ``extent`` is the segment's length and, in the bits above the tenth, the anchor's place in it. A segment that
 #: is settled as a repeat has its negative length instead.
-_SEGMENT = ["anchor", "segment", "doc_id", "start", "extent"]
+_SEGMENT = ["anchor", "segment", "row", "start", "extent"]
 
 
 def _rows(names: list[str], columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -66,40 +66,40 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The segments of all texts. Of equal ones within a batch, the later are settled."""
     for batch in batches:
         parts = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+        for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist(), strict=True):
             if len(text) < WIDTH:
                 continue
             found, places, first, last = anchors(text)
             digest = xxhash.xxh3_64_intdigest
             content = np.array([digest(text[a:b]) for a, b in zip(first.tolist(), (last + WIDTH).tolist(), strict=True)], np.uint64)
-            parts.append((found, content.view(np.int64), np.full(len(first), doc_id), first, (places - first << 10) + last - first + WIDTH))
+            parts.append((found, content.view(np.int64), np.full(len(first), row), first, (places - first << 10) + last - first + WIDTH))
         if not parts:
             continue
-        anchor, content, doc_id, start, extent = (np.concatenate(c) for c in zip(*parts, strict=True))
-        order = np.lexsort((start, doc_id, content, anchor))
-        anchor, content, doc_id, start, extent = (c[order] for c in (anchor, content, doc_id, start, extent))
+        anchor, content, row, start, extent = (np.concatenate(c) for c in zip(*parts, strict=True))
+        order = np.lexsort((start, row, content, anchor))
+        anchor, content, row, start, extent = (c[order] for c in (anchor, content, row, start, extent))
         again = np.concatenate([[False], (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])])
-        # Repeats are settled; they travel with their document's id as key, joined to stretches.
-        stretch = _stretches(doc_id[again], start[again], start[again] + (extent[again] & 1023))
+        # Repeats are settled; they travel with their text's row as key, joined to stretches.
+        stretch = _stretches(row[again], start[again], start[again] + (extent[again] & 1023))
         yield _rows(_SEGMENT, [np.concatenate(c) for c in (
-            (anchor[~again], stretch[0]), (content[~again], stretch[0] * 0), (doc_id[~again], stretch[0]),
+            (anchor[~again], stretch[0]), (content[~again], stretch[0] * 0), (row[~again], stretch[0]),
             (start[~again], stretch[1]), (extent[~again], stretch[1] - stretch[2]))])
 
 
-def _stretches(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _stretches(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ranges of each document, joined where they touch or overlap."""
-    order = np.lexsort((start, doc_id))
-    doc_id, start, end = doc_id[order], start[order], end[order]
-    if not len(doc_id):
-        return doc_id, start, end
-    document = np.concatenate([[0], np.cumsum(doc_id[1:] != doc_id[:-1])])
+    order = np.lexsort((start, row))
+    row, start, end = row[order], start[order], end[order]
+    if not len(row):
+        return row, start, end
+    document = np.concatenate([[0], np.cumsum(row[1:] != row[:-1])])
     # Shifting each document past all earlier ones lets one running maximum serve them all.
     shift = document * (int(end.max()) + 2)
     reach = np.maximum.accumulate(end + shift)
     new = np.concatenate([[True], (start + shift)[1:] > reach[:-1]])
     heads = np.flatnonzero(new)
     tails = np.concatenate([heads[1:], [len(new)]]) - 1
-    return doc_id[heads], start[heads], (reach - shift)[tails]
+    return row[heads], start[heads], (reach - shift)[tails]
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +132,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _rows(_SEGMENT, list(np.concatenate([rows[:, settled], repeats, heads[:, mixed]], axis=1)))
 
 
-_FOUND = ["doc_id", "start", "end", "high", "low"]
+_FOUND = ["row", "start", "end", "high", "low"]
 
 
 def _repeats(pieces: list[tuple[int, int, bytes, bool]]) -> Iterator[tuple[int, int, int, int, int]]:
@@ -155,8 +155,8 @@ def _repeats(pieces: list[tuple[int, int, bytes, bool]]) -> Iterator[tuple[int,
 
     def settle() -> Iterator[tuple[int, int, int, int, int]]:
         places.sort()
-        for doc_id, start in places[1:]:
-            yield doc_id, start, start + WIDTH, 0, 0
+        for row, start in places[1:]:
+            yield row, start, start + WIDTH, 0, 0
         if shared:
             digest = xxhash.xxh3_128_intdigest(window)
             yield *places[0], places[0][1] + WIDTH, (digest >> 64) - 2**63, (digest & (2**64 - 1)) - 2**63
@@ -164,13 +164,13 @@ def _repeats(pieces: list[tuple[int, int, bytes, bool]]) -> Iterator[tuple[int,
     for at in suffix_array(symbols):
         if (number := owner[at]) < 0:
             continue
-        doc_id, start, _, several = pieces[number]
+        row, start, _, several = pieces[number]
         here = text[at:at + WIDTH]
         if here != window:
             if len(places) > 1 or shared:
                 yield from settle()
             window, places = here, []
-        places.append((doc_id, start + at - offsets[number]))
+        places.append((row, start + at - offsets[number]))
         shared = several
     if places:
         yield from settle()
@@ -202,14 +202,14 @@ def _narrow(pieces: list[tuple]) -> tuple[list[tuple], list[tuple[int, int, int]
     left = _shared_lengths([piece[:place][::-1] for _, _, piece, _, place in pieces])
     right = _shared_lengths([piece[place:] for _, _, piece, _, place in pieces])
     texts: dict[bytes, list[tuple[int, int]]] = {}
-    for (doc_id, start, piece, _, place), a, b in zip(pieces, left, right, strict=True):
+    for (row, start, piece, _, place), a, b in zip(pieces, left, right, strict=True):
         if a + b >= WIDTH:
-            texts.setdefault(piece[place - a:place + b], []).append((doc_id, start + place - a))
+            texts.setdefault(piece[place - a:place + b], []).append((row, start + place - a))
     kept, covered = [], []
     for text, places in texts.items():
         places.sort()
         kept.append((*places[0], text, False))
-        covered += [(doc_id, start, start + len(text)) for doc_id, start in places[1:]]
+        covered += [(row, start, start + len(text)) for row, start in places[1:]]
     return kept if len(kept) > 1 else [], covered
 
 
@@ -240,7 +240,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = 0
         return _rows(_FOUND, [np.concatenate(c) for c in zip([*joined, joined[0] * 0, joined[0] * 0], rest, strict=True)])
 
-    names = ("anchor", "block", "doc_id", "start", "piece", "several", "place")
+    names = ("anchor", "block", "row", "start", "piece", "several", "place")
     for batch in batches:
         for row in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
             if key != row[:2]:
@@ -256,35 +256,37 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Ranges ``start`` to ``end`` of bytes covered by windows that also start earlier in the corpus.
 
+    ``docs`` has a different ``row`` number for every text, in the corpus's order.
+
     Only windows with the same anchor can be equal, so segments are dealt by anchor, once, as short rows
     without text. Equal segments leave only their first one. Where an anchor keeps several different
     segments, their text is fetched, and suffix arrays find the windows that they share. An anchor with
     very many segments is split into blocks, whose first windows are compared by hash afterwards.
     """
-    texts = docs.select("doc_id", text_or_empty("text").cast("binary").alias("text"))
+    texts = docs.select("row", text_or_empty("text").cast("binary").alias("text"))
     schema = ", ".join(f"{c} long" for c in _SEGMENT)
     dealt = texts.mapInArrow(_segments, schema).repartition("anchor").sortWithinPartitions(*_SEGMENT[:4])
     rows = written(dealt.mapInArrow(_match, schema), "segments")
-    settled = rows.filter("extent < 0").select("doc_id", "start", (F.col("start") - F.col("extent")).alias("end"))
+    settled = rows.filter("extent < 0").select("row", "start", (F.col("start") - F.col("extent")).alias("end"))
 
     mixed = rows.filter("extent > 0")
     large = mixed.groupBy("anchor").count().filter(F.col("count") > BLOCK)
     several = F.col("count").isNotNull()
-    block = F.when(several, F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("count") / BLOCK))).otherwise(F.lit(0))
+    block = F.when(several, F.pmod(F.xxhash64("row", "start"), F.ceil(F.col("count") / BLOCK))).otherwise(F.lit(0))
     wanted = mixed.join(large, "anchor", "left").select(
-        "doc_id", F.struct("anchor", block.cast("long").alias("block"), "start", "extent", several.alias("several")).alias("s"))
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list("s").alias("wanted"))
-    pieces = texts.join(wanted, "doc_id").select("doc_id", F.explode(F.transform("wanted", lambda s: F.struct(
+        "row", F.struct("anchor", block.cast("long").alias("block"), "start", "extent", several.alias("several")).alias("s"))
+    wanted = wanted.groupBy("row").agg(F.collect_list("s").alias("wanted"))
+    pieces = texts.join(wanted, "row").select("row", F.explode(F.transform("wanted", lambda s: F.struct(
         s["anchor"].alias("anchor"), s["block"].alias("block"), s["start"].alias("start"), s["several"].alias("several"),
         F.shiftright(s["extent"], 10).alias("place"),
-        F.substring("text", (s["start"] + 1).cast("int"), s["extent"].bitwiseAND(1023).cast("int")).alias("piece")))).alias("p")).select("doc_id", "p.*")
+        F.substring("text", (s["start"] + 1).cast("int"), s["extent"].bitwiseAND(1023).cast("int")).alias("piece")))).alias("p")).select("row", "p.*")
     found = written(pieces.repartition("anchor", "block").sortWithinPartitions("anchor", "block").mapInArrow(
         _search, ", ".join(f"{c} long" for c in _FOUND)), "repeats")
-    final = found.filter("high = 0 and low = 0").select("doc_id", "start", "end")
+    final = found.filter("high = 0 and low = 0").select("row", "start", "end")
     across = found.filter("high <> 0 or low <> 0")
-    first = across.groupBy("high", "low").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    first = across.groupBy("high", "low").agg(F.min(F.struct("row", "start")).alias("first"))
     later = across.join(first, ["high", "low"]).filter(
-        F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", "end")
+        F.struct("row", "start") != F.col("first")).select("row", "start", "end")
     return settled.union(final).union(later)
 
 
@@ -314,14 +316,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """The bytes of each text that a string of ``WIDTH`` bytes covers which also starts earlier.
 
-    Earlier means in a document with a smaller ``doc_id``, or before in the same one. Texts are read as
-    UTF-8, null as empty; ``doc_id`` is unique and not null. Repeats are judged on the input, so a later copy goes
-    even where the first one is itself part of a repeat. ``spans`` holds the removed byte ranges, which may
-    start or end within a character.
+    Earlier means in a row that comes first by ``doc_id``, null last, and then by text, or before in the same
+    one. Every row is a text of its own, also where rows share an id, and gives one row. Texts are read as
+    UTF-8, null as empty. Repeats are judged on the input, so a later copy goes even where the first one is
+    itself part of a repeat. ``spans`` holds the removed byte ranges, which may start or end within a character.
     """
-    ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    texts = docs.select("doc_id", text_or_empty("text").cast("binary").alias("text"))
-    return texts.join(ranges, "doc_id", "left").mapInArrow(_cut, _RESULT)
+    rows = numbered(docs.select("doc_id", text_or_empty("text").alias("text")), "texts")
+    ranges = repeated_ranges(rows).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    texts = rows.select("row", "doc_id", F.col("text").cast("binary").alias("text"))
+    return texts.join(ranges, "row", "left").mapInArrow(_cut, _RESULT)
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

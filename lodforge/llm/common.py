@@ -27,6 +27,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, name: str, row: str = "row") -> DataFrame:
+    """``docs``, written once, with ``row`` added: each row's own number, in the order of id and text.
+
+    Rows without an id come last. The numbers have gaps. They tell apart what shares an id or has none,
+    down to rows that are equal in every column.
+    """
+    text = F.col("text").cast("binary")
+    # Range bounds are sampled; a text's beginning keeps whole texts out of them and sorts like the text.
+    dealt = docs.repartitionByRange(F.col("doc_id").asc_nulls_last(), F.substring(text, 1, 256).asc())
+    others = F.xxhash64(*[c for c in docs.columns if c != "text"])
+    return written(dealt.sortWithinPartitions(F.col("doc_id").asc_nulls_last(), text.asc(), others).withColumn(
+        row, F.monotonically_increasing_id()), name)
+
+
 def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 

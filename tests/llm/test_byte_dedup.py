@@ -42,5 +42,15 @@ def test_removed_bytes_equal_brute_force(spark, prose, monkeypatch, block):
     assert got == brute_force(docs)
 
 
+def test_first_of_repeated_rows_stays(spark, prose):
+    text, other = prose(1, 60), prose(2, 60)
+    docs = [(1, text), (1, text), (None, other), (None, other), (None, text), (2, "short"), (2, "short"), (None, None)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    got = [(r.doc_id, r.n_bytes, r.n_removed) for r in byte_dedup.remove_repeats(df).collect()]
+    a, b = len(text), len(other)
+    want = [(1, a, 0), (1, a, a), (None, b, 0), (None, b, b), (None, a, a), (2, 5, 0), (2, 5, 0), (None, 0, 0)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_empty_table(spark):
     assert byte_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string, anchor string")).count() == 0
