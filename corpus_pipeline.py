@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodforge.llm.common import table, written
+from lodforge.llm.common import numbered, table, written
 from lodforge.llm.decontamination import find_benchmark
 from lodforge.llm.mixing import count_words, cycling_weights, mix_sources
 from lodforge.llm.sharding import assign_shards
@@ -29,10 +29,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest id."""
-    groups = simhash_groups(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("__first")), "left_semi")
+    """Keep one row of each group of near duplicates: the first by id, null last, and text."""
+    rows = numbered(docs, "near-duplicate-rows", "__row")
+    groups = simhash_groups(rows.select(F.col("__row").alias("doc_id"), "text"))
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,10 +48,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that the mixture takes in part counts as taken once more from half its words on.
     """
-    sizes = written(docs.select("doc_id", "source", count_words("text").alias("size")), "mix-sizes")
+    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "mix-rows")
+    # Lots are drawn from id and text, so that rows without an id spread over the shards as well.
+    sizes = written(rows.select("__row", F.xxhash64("doc_id", "text").alias("doc_id"), "source",
+                                count_words("text").alias("size")), "mix-sizes")
     taken = mix_sources(sizes, cycling_weights(sizes)).filter("taken > 0").select(
-        F.col("doc_id").alias("__id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("__copies"))
-    chosen = docs.join(taken.filter("__copies > 0"), F.col("doc_id").eqNullSafe(F.col("__id")))
+        "__row", F.round(F.col("taken") / F.col("size")).cast("int").alias("__copies"))
+    chosen = rows.join(taken.filter("__copies > 0"), "__row")
     return chosen.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns)
 
 

@@ -26,3 +26,13 @@ def test_stages_drop_what_they_should(spark, prose, tmp_path):
     rows = final.collect()
     assert {r.doc_id for r in rows} <= left["benchmark decontamination"] and len(rows) > 150
     assert len({(r.shard, r.slot) for r in rows}) == len(rows) and all(0 <= r.shard < 40 for r in rows)
+
+
+def test_rows_that_share_an_id_or_have_none_count_once(spark, prose):
+    a, b, c = (prose(i, 64) for i in range(3))
+    docs = [(5, a, "s"), (5, a, "s"), (5, b, "s"), (6, b, "s"), (None, a, "s"), (None, c, "s"), (None, c, "s")]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string").repartition(3)
+    left = corpus_pipeline.drop_near_duplicates(spark, df, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(5, a, "s"), (5, b, "s"), (None, c, "s")], key=str)
+    mixed = corpus_pipeline.mix(spark, df, "").collect()
+    assert sorted(map(tuple, mixed), key=str) == sorted(docs, key=str)
