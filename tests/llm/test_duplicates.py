@@ -79,18 +79,17 @@ def test_repeated_lines_equal_brute_force(spark, prose):
     pick = random.Random(6)
     docs = [(i, "\n".join(pick.choice(long + ["ok", "", "- item"]) for _ in range(pick.randrange(1, 9)))) for i in range(25)]
     docs += [(30, docs[2][1]), (31, None), (32, ""), (33, "\n".join(long) + "\nend"), (34, "start\n" + "\n".join(long))]
+    docs += [(40 + i, "\n".join(pick.choice(["", "", "", " ", f"new {i}", "ok", "All rights reserved."]) for _ in range(12))) for i in range(30)]
     seen, want = set(), {}
     for i, text in docs:
         lines = (text or "").split("\n")
         gone = set()
-        for k, line in enumerate(lines):
-            if line in seen and len(line.split()) >= 8:
-                gone.add(k)
-            seen.add(line)
-            if k + 1 < len(lines):
-                if tuple(lines[k:k + 2]) in seen:
-                    gone |= {k, k + 1}
-                seen.add(tuple(lines[k:k + 2]))
+        for k in range(len(lines)):
+            runs = [tuple(lines[k:end]) for end in range(k + 1, len(lines) + 1)]
+            for run in runs:
+                if run in seen and "".join(run).strip():
+                    gone |= set(range(k, k + len(run)))
+            seen.update(runs)
         want[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(lines), len(gone))
     df = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
     got = line_dedup.delete_repeated_lines(df).collect()
