@@ -26,9 +26,16 @@ NOTICES = {
     "gpl": ["this work is licensed under the gnu general public license",
             "this program is free software you can redistribute it and or modify it under the terms of the gnu "
             "general public license as published by the free software foundation"],
+    "cc-by": ["this work is licensed under a creative commons attribution license"],
     "cc-by-sa": ["this work is licensed under a creative commons attribution sharealike license"],
     "cc-by-nc": ["this work is licensed under a creative commons attribution noncommercial license"],
 }
+#: What has to follow the word "attribution" in a notice, for licences whose notices differ in little else.
+TERMS = {
+    "cc-by": r"^(?!non ?commercial|share ?alike|no ?deriv)",
+    "cc-by-sa": r"^((non ?commercial|no ?deriv\w*|works) )*share ?alike\b",
+    "cc-by-nc": r"^((share ?alike|no ?deriv\w*|works) )*non ?commercial\b",
+}
 GRAM = 3
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: The hash that stands for a document itself, so that documents without matches stay in the result.
@@ -64,24 +71,33 @@ def template_grams(spark: SparkSession, phrases: Mapping[str, Sequence[str]], no
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, Sequence[str]] = PHRASES,
-                  notices: Mapping[str, Sequence[str]] = NOTICES, share: float = 0.7, shift: int = 3) -> DataFrame:
+                  notices: Mapping[str, Sequence[str]] = NOTICES, share: float = 0.7, shift: int = 3,
+                  terms: Mapping[str, str] = TERMS) -> DataFrame:
     """Licence notices of every document.
 
     Every word gram of every text is joined to the template positions that hold it. Matches of one
     template at the same offset between text and template vote for that diagonal. A phrase stands
     wherever its diagonal has all votes. For notices, diagonals at most ``shift`` words apart are merged,
     which allows for left-out and added words; a merged span counts if it holds ``share`` of the
-    template's grams within a stretch of at most one and a half times the template.
+    template's different grams within a stretch of at most one and a half times the template, and if the
+    words after "attribution" in it fit the label's pattern in ``terms``, if it has one.
 
     Returns one row per ``doc_id`` (rows that share an id are read as one document): ``n_words``,
     ``phrase_starts`` (word numbers, sorted), ``phrase_labels``, ``labels`` (both sorted, distinct) and
     ``score``, the best share found.
     """
     templates = template_grams(docs.sparkSession, phrases, notices)
-    itself = F.struct(F.lit(-1).alias("pos"), F.lit(_DOCUMENT).cast("long").alias("gram"))
+    itself = F.struct(F.lit(-1).alias("pos"), F.lit(_DOCUMENT).cast("long").alias("gram"),
+                      F.lit(None).cast("string").alias("terms"))
+
+    def terms_at(words: Column, i: Column) -> Column:
+        """The words that follow "attribution", if it stands in the gram at ``i``."""
+        return F.coalesce(*[F.when(F.get(words, i + k) == "attribution", F.array_join(F.slice(words, i + k + 2, 6), " "))
+                            for k in range(GRAM)])
 
     def places_of(words: Column) -> Column:
-        grams = F.transform(gram_hashes(words), lambda g, i: F.struct(i.alias("pos"), g.alias("gram")))
+        grams = F.transform(gram_hashes(words), lambda g, i: F.struct(
+            i.alias("pos"), g.alias("gram"), terms_at(words, i).alias("terms")))
         return F.struct(F.size(words).alias("n_words"), F.concat(F.array(itself), grams).alias("places"))
 
     # The one-element array binds a text's words, which are then split once and not for every gram.
@@ -90,18 +106,21 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, Sequence[str]] = PHRASE
     marker = templates.limit(1).select(
         F.lit(-1).alias("template"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("exact"),
         F.lit(1).alias("grams"), F.lit(0).alias("at"), F.lit(_DOCUMENT).cast("long").alias("gram"))
-    votes = places.select("doc_id", "n_words", "p.pos", "p.gram").join(F.broadcast(templates.union(marker)), "gram")
+    votes = places.select("doc_id", "n_words", "p.pos", "p.gram", "p.terms").join(F.broadcast(templates.union(marker)), "gram")
     diagonals = votes.groupBy("doc_id", "template", "label", "exact", "grams", (F.col("pos") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last"), F.max("n_words").alias("n_words"))
+        F.collect_set("at").alias("held"), F.max("terms").alias("terms"), F.min("pos").alias("first"), F.max("pos").alias("last"), F.max("n_words").alias("n_words"))
 
     line = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 30)).over(line) > shift) | F.col("exact")
     merged = diagonals.withColumn("span", F.sum(apart.cast("int")).over(line)).groupBy(
         "doc_id", "template", "label", "exact", "grams", "span").agg(
-        F.least(F.sum("votes"), F.col("grams")).alias("votes"), F.min("diagonal").alias("diagonal"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("votes"), F.max("terms").alias("terms"), F.min("diagonal").alias("diagonal"),
         (F.max("last") - F.min("first") + 1).alias("stretch"), F.max("n_words").alias("n_words"))
+    fits = F.lit(True)
+    for label, pattern in terms.items():
+        fits = F.when(F.col("label") == label, F.coalesce(F.col("terms").rlike(pattern), F.lit(False))).otherwise(fits)
     found = (F.col("template") >= 0) & F.when(F.col("exact"), F.col("votes") == F.col("grams")).otherwise(
-        (F.col("votes") >= share * F.col("grams")) & (F.col("stretch") <= 1.5 * (F.col("grams") + GRAM)))
+        (F.col("votes") >= share * F.col("grams")) & (F.col("stretch") <= 1.5 * (F.col("grams") + GRAM)) & fits)
     phrase = found & F.col("exact")
     return merged.groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),

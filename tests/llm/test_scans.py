@@ -51,6 +51,17 @@ def test_license_phrases_equal_brute_force(spark, prose):
     assert got[7].labels == ["bsd"] and 0.7 <= got[7].score < 1 and got[8].labels == []
 
 
+def test_creative_commons_notices_are_told_apart(spark):
+    kinds = {"Attribution": ["cc-by"], "Attribution-ShareAlike": ["cc-by-sa"], "Attribution-NonCommercial": ["cc-by-nc"],
+             "Attribution-NonCommercial-ShareAlike": ["cc-by-nc", "cc-by-sa"], "Attribution-Share Alike": ["cc-by-sa"],
+             "Attribution-NoDerivatives": []}
+    docs = [(i, f"This work is licensed under a Creative Commons {kind} {version}License. Noncommercial use is welcome.")
+            for i, (kind, version) in enumerate((k, v) for k in kinds for v in ("4.0 International ", ""))]
+    docs.append((99, "this work is " * 5 + "licensed"))
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {i: labels for i, labels in enumerate(v for v in kinds.values() for _ in range(2))} | {99: []}
+
+
 def test_toxicity_on_held_out_rows(spark, prose):
     # The insults are made up for the test.
     pick = random.Random(2)
