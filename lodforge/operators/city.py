@@ -132,10 +132,10 @@ def update_object_geometry(objects: DataFrame, mode: str = "solid") -> DataFrame
     if mode not in ("solid", "roof"):
         raise ValueError("mode must be 'solid' or 'roof'")
     surf = f"get({LAST_SHELL}, size({LAST_SHELL}) - 1)"
-    bwkt = f"concat('POLYGON Z ((', {ring_text_sql(f'flatten({surf})')}, '))')"
+    bwkt = f"concat('POLYGONZ((', {ring_text_sql(f'flatten({surf})')}, '))')"
     part_faces = labelled_faces_sql([ROOF]) if mode == "roof" else LAST_SHELL
     polys = f"transform(pf, fc -> concat('((', {ring_text_sql('get(fc, 0)')}, '))'))"
-    pwkt = f"concat('MULTIPOLYGON Z (', array_join({polys}, ','), ')')"
+    pwkt = f"concat('MULTIPOLYGONZ(', array_join({polys}, ','), ')')"
     o = objects.withColumn("has_geom", F.size("geoms") > 0).withColumn(
         "pf", F.when(F.col("has_geom"), F.expr(part_faces)))
     is_b = F.col("type") == "Building"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lodforge.functions import geometry as G
 
 RASTER_CELL = 0.5
+CHOICE_CELL = 2.0  # coarser than the raster: sparse surveys leave 0.5 m cells empty on roofs they cover well
 GPS_EPOCH_UNIX = 315964800  # 1980-01-06T00:00:00Z in Unix seconds
 GPS_ADJUSTMENT = 1e9  # adjusted GPS time is GPS seconds minus 1e9
 MAX_NODATA_FRACTION = 0.1
@@ -93,25 +94,47 @@ def point_density(bld: DataFrame, metrics: DataFrame, names: list[str]) -> DataF
 
 
 def footprint_cells(bld: DataFrame, cell: float = RASTER_CELL) -> DataFrame:
-    """The 0.5 m cells whose centres lie inside each building, with the centre's distance to the outline.
+    """The cells whose centres lie inside each building.
 
-    Candidate cells of the envelope meet the building's edges as rows; crossings and distances are
-    plain aggregates grouped by cell.
+    Each edge meets only the rows of cells that it crosses; between every second pair of crossings of a row
+    lie the cells inside. The work grows with the edges' heights and the cells returned, not with their product.
     """
-    c = (
-        bld.select("bid", "min_x", "max_x", "min_y", "max_y")
-        .withColumn("cx", F.explode(F.sequence(F.floor(F.col("min_x") / cell), F.floor(F.col("max_x") / cell))))
-        .withColumn("cy", F.explode(F.sequence(F.floor(F.col("min_y") / cell), F.floor(F.col("max_y") / cell))))
-        .withColumn("px", (F.col("cx") + 0.5) * cell)
-        .withColumn("py", (F.col("cy") + 0.5) * cell)
+    first, last = F.ceil(F.col("ay") / cell - 0.5), F.ceil(F.col("by") / cell - 0.5) - 1
+    centre = (F.col("cy") + 0.5) * cell
+    crossings = (
+        G.edge_rows(bld).filter(first <= last)
+        .withColumn("cy", F.explode(F.sequence(first, last)))
+        .groupBy("bid", "cy").agg(F.sort_array(F.collect_list(
+            F.col("ax") + (centre - F.col("ay")) * (F.col("bx") - F.col("ax")) / (F.col("by") - F.col("ay")))).alias("x"))
     )
-    e = G.edge_rows(bld)
-    ox, oy = "min_x", "min_y"
-    per = c.join(e, "bid").groupBy("bid", "cx", "cy").agg(
-        F.sum(G.crossing_flag("px", "py", ox, oy)).alias("crossings"),
-        F.min(G.edge_dist2("px", "py", ox, oy)).alias("d2"),
+    spans = crossings.select("bid", "cy", F.explode(F.expr(
+        "transform(sequence(0, size(x) - 2, 2), i -> named_struct('enter', x[i], 'leave', x[i + 1]))")).alias("s"))
+    enter, leave = F.ceil(F.col("s.enter") / cell - 0.5), F.ceil(F.col("s.leave") / cell - 0.5) - 1
+    return spans.filter(enter <= leave).select("bid", F.explode(F.sequence(enter, leave)).alias("cx"), "cy")
+
+
+def outline_distance(cells: DataFrame, bld: DataFrame, cell: float = RASTER_CELL, block: int = 16) -> DataFrame:
+    """``cells`` with the distance from each centre to the building's outline, ``d_outline``.
+
+    Blocks of cells meet all edges of their building; a cell only meets the edges that can be nearest within
+    its block: those no farther from the block's centre than its nearest edge plus the block's diagonal.
+    """
+    edge = ("ax", "ay", "bx", "by")
+    dealt = cells.withColumn("tx", F.floor(F.col("cx") / block)).withColumn("ty", F.floor(F.col("cy") / block))
+    side = cell * block
+    blocks = (
+        dealt.select("bid", "tx", "ty").distinct()
+        .withColumn("px", (F.col("tx") + 0.5) * side).withColumn("py", (F.col("ty") + 0.5) * side)
+        .join(G.edge_rows(bld), "bid")
+        .withColumn("d", F.sqrt(G.edge_dist2("px", "py", "px", "py")))
+        .withColumn("nearest", F.min("d").over(Window.partitionBy("bid", "tx", "ty")))
+    )
+    close = blocks.filter(F.col("d") <= F.col("nearest") + side * 1.4143).select("bid", "tx", "ty", *edge)
+    return (
+        dealt.withColumn("px", (F.col("cx") + 0.5) * cell).withColumn("py", (F.col("cy") + 0.5) * cell)
+        .join(close, ["bid", "tx", "ty"])
+        .groupBy("bid", "cx", "cy").agg(F.sqrt(F.min(G.edge_dist2("px", "py", "px", "py"))).alias("d_outline"))
     )
-    return per.filter((F.col("crossings") % 2) == 1).select("bid", "cx", "cy", F.sqrt("d2").alias("d_outline"))
 
 
 def filled_cells(raster: DataFrame) -> DataFrame:
@@ -120,12 +143,11 @@ def filled_cells(raster: DataFrame) -> DataFrame:
 
 def nodata_fraction(cells: DataFrame, raster: DataFrame, names: list[str]) -> DataFrame:
     """Share of a building's cells without an inside point, per configured source."""
-    per = with_sources(cells.select("bid", "cx", "cy"), names)
-    j = per.join(filled_cells(raster), ["bid", "source", "cx", "cy"], "left")
-    return j.groupBy("bid", "source").agg(
-        F.count(F.lit(1)).alias("cells"),
-        (F.count_if(F.col("filled").isNull()) / F.count(F.lit(1))).alias("fraction"),
-    )
+    total = with_sources(cells.groupBy("bid").agg(F.count(F.lit(1)).alias("cells")), names)
+    filled = raster.select("bid", "source", "cx", "cy").join(cells, ["bid", "cx", "cy"]).groupBy("bid", "source").agg(
+        F.count(F.lit(1)).alias("filled"))
+    return total.join(filled, ["bid", "source"], "left").select(
+        "bid", "source", "cells", ((F.col("cells") - F.coalesce("filled", F.lit(0))) / F.col("cells")).alias("fraction"))
 
 
 def nodata_radius(cells: DataFrame, raster: DataFrame, names: list[str], cell: float = RASTER_CELL,
@@ -188,8 +210,12 @@ def detect_change(bld: DataFrame, raster: DataFrame, lidar_sources: list[str], d
 
 def usable_sources(bld: DataFrame, metrics: DataFrame, fraction: DataFrame, years: DataFrame,
                    point_sources: DataFrame, names: list[str],
-                   max_fraction: float = MAX_NODATA_FRACTION) -> DataFrame:
-    """One row per building and configured source with everything the choice needs."""
+                   max_gap: float = MAX_NODATA_FRACTION) -> DataFrame:
+    """One row per building and configured source with everything the choice needs.
+
+    ``fraction`` is the no-data fraction over cells of ``CHOICE_CELL``. A building too small to have a cell
+    has no gap.
+    """
     cfg = F.broadcast(point_sources.select("source", "quality", "date_only", "force_low_lod"))
     b = with_sources(bld.select("bid", "year_built"), names)
     m = (
@@ -198,10 +224,10 @@ def usable_sources(bld: DataFrame, metrics: DataFrame, fraction: DataFrame, year
         .join(years.select("bid", "source", "year"), ["bid", "source"], "left")
         .join(cfg, "source", "left")
         .withColumn("inside_points", F.coalesce("inside_points", F.lit(0)))
+        .withColumn("gap", F.coalesce("fraction", F.lit(0.0))).drop("fraction")
     )
     usable = (
-        (F.col("inside_points") > 0)
-        & F.coalesce(F.col("fraction") <= max_fraction, F.lit(False))
+        (F.col("inside_points") > 0) & (F.col("gap") <= max_gap)
         & (F.col("year").isNull() | F.col("year_built").isNull() | (F.col("year") >= F.col("year_built")))
     )
     return m.withColumn("usable", usable)
@@ -221,8 +247,8 @@ def select_source(candidates: DataFrame, change: DataFrame, point_sources: DataF
        of all configured not-date-only sources, else ``fallback``;
     2. when there is none, or a usable DIM source is newer and flags a change against it, the newest
        usable source: ``newer``;
-    3. otherwise the source with points and the lowest no-data fraction: ``best_effort``; no points at
-       all: ``no_points``. Ties go to the smaller source name.
+    3. otherwise the source with points and the lowest gap, date-only ones only without others:
+       ``best_effort``; no points at all: ``no_points``. Ties go to the smaller source name.
 
     Each building carries at most one row per configured source, so the per-building list built here
     is bounded by the configuration, not by the data.
@@ -231,7 +257,7 @@ def select_source(candidates: DataFrame, change: DataFrame, point_sources: DataF
     ch = change.select("bid", F.col("lidar_source").alias("source"), "changed")
     c = candidates.join(ch, ["bid", "source"], "left")
     per = c.groupBy("bid").agg(F.collect_list(F.struct(
-        "source", "quality", "date_only", "usable", "year", "fraction", "inside_points", "changed",
+        "source", "quality", "date_only", "usable", "year", "gap", "inside_points", "changed",
         "force_low_lod")).alias("s"))
     per = per.withColumn("best_quality", F.lit(best_q).cast("int"))
     first = F.expr(
@@ -248,7 +274,7 @@ def select_source(candidates: DataFrame, change: DataFrame, point_sources: DataF
         "x -> named_struct('undated', x.year IS NULL, 'ny', -x.year, 'source', x.source)))")
     best_effort = F.expr(
         "array_min(transform(filter(s, x -> x.inside_points > 0), "
-        "x -> named_struct('nf', x.fraction IS NULL, 'f', x.fraction, 'source', x.source)))")
+        "x -> named_struct('date_only', coalesce(x.date_only, false), 'gap', x.gap, 'source', x.source)))")
     any_usable = F.expr("exists(s, x -> x.usable)")
     per = per.withColumn(
         "choice",

@@ -73,6 +73,14 @@ class CropStage:
     def fraction(self) -> DataFrame:
         return cov.nodata_fraction(self.cells, self.raster, self.names)
 
+    @cached_property
+    def gaps(self) -> DataFrame:
+        """No-data fraction over the coarse cells that the choice of a survey goes by."""
+        cell = cov.CHOICE_CELL
+        seen = self.raster.select("bid", "source", *[
+            F.floor((F.col(c) + 0.5) * cov.RASTER_CELL / cell).alias(c) for c in ("cx", "cy")]).distinct()
+        return cov.nodata_fraction(cov.footprint_cells(self.buildings, cell), seen, self.names)
+
     @cached_property
     def years(self) -> DataFrame:
         return cov.acquisition_year(self.metrics, self.point_sources)
@@ -90,7 +98,7 @@ class CropStage:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return cov.usable_sources(self.buildings, self.metrics, self.fraction, self.years,
+        return cov.usable_sources(self.buildings, self.metrics, self.gaps, self.years,
                                   self.point_sources, self.names)
 
     @cached_property
@@ -134,7 +142,7 @@ def nodata_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def nodata_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of the largest coverage gap per building and survey."""
     s = CropStage(spark, data_dir)
-    return _ident(cov.nodata_radius(s.cells, s.raster, s.names))
+    return _ident(cov.nodata_radius(cov.outline_distance(s.cells, s.buildings), s.raster, s.names))
 
 
 def acquisition_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,10 +273,11 @@ def survey_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     s = CropStage(spark, data_dir)
     tiles = fp.assign_tiles(s.buildings).select("bid", "tile_x", "tile_y")
     dens = cov.point_density(s.buildings, s.metrics, s.names)
-    cand = s.candidates.select("bid", "source", "usable", "fraction", "inside_points")
+    cand = s.candidates.select("bid", "source", "usable", "inside_points")
     chosen = s.choice.select("bid", F.col("source").alias("chosen_source"))
     per = (
-        cand.join(dens, ["bid", "source"]).join(chosen, "bid", "left").join(tiles, "bid")
+        cand.join(dens, ["bid", "source"]).join(s.fraction.select("bid", "source", "fraction"), ["bid", "source"], "left")
+        .join(chosen, "bid", "left").join(tiles, "bid")
         .withColumn("has_cells", F.col("fraction").isNotNull())
     )
     agg = per.groupBy("tile_x", "tile_y", "source").agg(

@@ -182,3 +182,43 @@ def raster(c: pd.DataFrame, cell=0.5) -> pd.DataFrame:
     i["cy"] = np.floor(i["y"] / cell).astype(np.int64)
     r = i.groupby(["bid", "source", "cx", "cy"]).agg(n=("z", "size"), z_min=("z", "min"), z_max=("z", "max"))
     return r.reset_index().rename(columns={"bid": "identificatie"})
+
+
+def choices(bld: dict, c: pd.DataFrame, sources: pd.DataFrame) -> pd.DataFrame:
+    """The survey chosen per building, straight from its points: gaps over 2 m cells, years, change, ranks."""
+    inside = c[c["inside"]]
+    groups = {k: g for k, g in inside.groupby(["bid", "source"])}
+    config = {r.source: r for r in sources.itertuples()}
+    best = min(r.quality for r in config.values() if not r.date_only)
+
+    def year(source, g):
+        if not pd.isna(config[source].year):
+            return int(config[source].year)
+        last = g["gps_time"].max()
+        return None if pd.isna(last) else pd.Timestamp(last + 1e9 + 315964800, unit="s").year
+
+    def changed(lidar, dim):
+        tops = [g.assign(cx=np.floor(g["x"] / 0.5), cy=np.floor(g["y"] / 0.5)).groupby(["cx", "cy"])["z"].max()
+                for g in (lidar, dim)]
+        both = pd.concat(tops, axis=1, join="inner").to_numpy()
+        return len(both) > 0 and (abs(both[:, 0] - both[:, 1]) > 1.2).sum() > len(both) / 2
+
+    rows = []
+    for bid, b in bld.items():
+        gx, gy, _ = cells_of(b, 2.0)
+        own = set(zip(gx.astype(int), gy.astype(int)))
+        seen = {s: groups[bid, s] for s in config if (bid, s) in groups}
+        gap = {s: 0.0 if not own else 1 - len(own & set(zip((g["x"] // 2).astype(int), (g["y"] // 2).astype(int)))) / len(own)
+               for s, g in seen.items()}
+        years = {s: year(s, g) for s, g in seen.items()}
+        usable = [s for s in seen if gap[s] <= 0.1 + 1e-12 and (years[s] is None or b["year_built"] is None or years[s] >= b["year_built"])]
+        ranked = sorted((s for s in usable if not config[s].date_only), key=lambda s: (config[s].quality, s))
+        pick, reason = (ranked[0], "preferred" if config[ranked[0]].quality == best else "fallback") if ranked else (None, None)
+        newer = (pick and "DIM" in usable and pick != "DIM" and None not in (years["DIM"], years[pick])
+                 and years["DIM"] > years[pick] and changed(seen[pick], seen["DIM"]))
+        if usable and (not pick or newer):
+            pick, reason = min(usable, key=lambda s: (years[s] is None, -(years[s] or 0), s)), "newer"
+        elif not pick and seen:
+            pick, reason = min(seen, key=lambda s: (bool(config[s].date_only), gap[s], s)), "best_effort"
+        rows.append(dict(identificatie=bid, source=pick, year=years.get(pick), reason=reason or "no_points"))
+    return pd.DataFrame(rows)

@@ -34,6 +34,16 @@ def test_semantic_surfaces_roof(model):
                            "((10 6 3,0 6 3,0 3 4.5,10 3 4.5,10 6 3)))")
 
 
+def test_display_geometry(model):
+    outline = ("HOUSE1", 1, "POLYGONZ((0 0 0,10 0 0,10 6 0,0 6 0,0 0 0))")
+    solid = {r.object_id: r for r in ct.update_object_geometry(model.objects).collect()}
+    part = ct.part_multipolygon(model.objects).first()
+    assert tuple(solid["HOUSE1"][i] for i in (0, 2, 3)) == outline
+    assert (solid["HOUSE1-0"].face_count, solid["HOUSE1-0"].geom_wkt) == (part.face_count, part.wkt)
+    roofs = {r.object_id: r for r in ct.update_object_geometry(model.objects, "roof").collect()}
+    assert roofs["HOUSE1-0"].geom_wkt == ct.semantic_surfaces(model.objects).first().wkt
+
+
 def test_surface_rows(model):
     rows = {r.buildingpart: r.face_count for r in ct.building_surface_table(model.objects).collect()}
     assert rows == {"floor": 1, "roof": 2, "wall": 4}

@@ -1,11 +1,14 @@
 """Crop-stage jobs against loop-based reimplementations on the small and the odd tables."""
 
+import os
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
 import bruteforce as bf
+from data_folder import data_root
 from lodforge.plans import coverage as pc
 
 
@@ -15,8 +18,6 @@ def _table(d, name):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, spark):
-    import os
-    from conftest import data_root
     d = os.path.join(data_root(), request.param)
     fp = _table(d, "footprints")
     fp["rings"] = fp["rings"].apply(lambda r: None if r is None or r is pd.NA else [None if x is None or x is pd.NA else list(x) for x in r])
@@ -70,3 +71,20 @@ def test_point_density(spark, case):
             n = counts.get((bid, s), 0)
             rows.append(dict(identificatie=bid, source=s, density=n / bf.area(b["rings"])))
     _cmp(got, pd.DataFrame(rows), ["identificatie", "source"], tol=1e-9)
+
+
+def test_select_source(spark, case):
+    want = bf.choices(case["bld"], case["crops"], _table(case["d"], "point_sources"))
+    got = pc.select_source(spark, case["d"]).toPandas()
+    both = want.merge(got, on="identificatie", how="outer", suffixes=("", "_got")).astype(object)
+    both = both.where(both.notna(), None)
+    for c in ("source", "year", "reason"):
+        assert list(both[c]) == list(both[f"{c}_got"])
+
+
+def test_written_crops_keep_the_type_of_their_tile(spark, case):
+    from lodforge.plans import stages
+    got = stages.write_building_crops(spark, case["d"])
+    assert dict(got.dtypes)["tile_x"] == dict(got.dtypes)["tile_y"] == "bigint"
+    counts = bf.crop_counts(case["crops"])
+    assert sum(r.points for r in got.collect()) == int(counts["inside_points"].sum() + counts["buffer_points"].sum())

@@ -4,12 +4,12 @@ import pytest
 
 from lodforge.operators import coverage as cov
 
-COLUMNS = ("bid string, source string, quality int, date_only boolean, usable boolean, year int, fraction double, "
+COLUMNS = ("bid string, source string, quality int, date_only boolean, usable boolean, year int, gap double, "
            "inside_points long, force_low_lod boolean")
 
 
-def candidate(source, quality=1, usable=True, year=2020, date_only=False, fraction=0.05, points=100):
-    return source, quality, date_only, usable, year, fraction, points, False
+def candidate(source, quality=1, usable=True, year=2020, date_only=False, gap=0.05, points=100):
+    return source, quality, date_only, usable, year, gap, points, False
 
 
 CASES = {
@@ -18,8 +18,10 @@ CASES = {
     "newer": ([candidate("NEW", 1, year=2018), candidate("DIM", 3, year=2021, date_only=True)], ["NEW"], ("DIM", "newer")),
     "undated is not newest": ([candidate("A", 3, year=None, date_only=True), candidate("B", 3, year=2020, date_only=True)], [], ("B", "newer")),
     "tie": ([candidate("B", 1), candidate("A", 1)], [], ("A", "preferred")),
-    "best_effort": ([candidate("A", usable=False, fraction=0.6), candidate("B", usable=False, fraction=0.4)], [], ("B", "best_effort")),
-    "no_points": ([candidate("A", usable=False, fraction=1.0, points=0)], [], (None, "no_points")),
+    "best_effort": ([candidate("A", usable=False, gap=0.6), candidate("B", usable=False, gap=0.4)], [], ("B", "best_effort")),
+    "date_only last": ([candidate("A", usable=False, gap=0.2, date_only=True), candidate("B", usable=False, gap=0.4)], [], ("B", "best_effort")),
+    "only date_only": ([candidate("A", usable=False, gap=0.2, date_only=True), candidate("B", usable=False, points=0)], [], ("A", "best_effort")),
+    "no_points": ([candidate("A", usable=False, gap=1.0, points=0)], [], (None, "no_points")),
 }
 
 
