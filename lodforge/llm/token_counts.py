@@ -22,8 +22,8 @@ from lodforge.llm.common import map_texts, table, written
 #: SentencePiece's mark for a space; one also stands before every text.
 MARK = "▁"
 WORD = re.compile(f"\n[^{MARK}\n]*|{MARK}+[^{MARK}\n]*")
-#: The most frequent words, up to this length, are sent to every task; a task holds them in some 30 MB.
-COMMON_WORDS, COMMON_LENGTH = 1 << 17, 64
+#: Up to so many of the most frequent words, of up to this length, are sent to every task, which holds them in some 50 MB.
+COMMON_WORDS, COMMON_LENGTH = 1 << 18, 64
 #: Distinct words that a task gathers before it passes their counts on.
 HELD_WORDS = 1 << 18
 
@@ -81,6 +81,22 @@ def distinct_words(docs: DataFrame, model: bytes, text: str = "text") -> DataFra
     return written(words.mapInArrow(split, "word string, n long, pieces long"), "word-pieces")
 
 
+def common_words(words: DataFrame, most: int) -> dict[str, int]:
+    """The pieces of at most ``most`` frequent words: all that occur more often than some number of times.
+
+    That number comes from how many words there are of each order of frequency.
+    """
+    order = F.floor(F.log2("n") * 8)
+    short = words.filter(F.length("word") <= COMMON_LENGTH)
+    found, least = 0, None
+    for r in sorted(short.groupBy(order.alias("order")).count().collect(), key=lambda r: -r.order):
+        found += r["count"]
+        if found > most:
+            break
+        least = r.order
+    return {} if least is None else {r.word: r.pieces for r in short.filter(order >= least).select("word", "pieces").collect()}
+
+
 def look_up(common: dict[str, int]) -> Callable[[], Callable[[list[bytes]], Sequence[Sequence]]]:
     """Per text: its bytes, the pieces of its common words, and its other words with their numbers."""
     class Pieces(dict):
@@ -118,12 +134,9 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text", keep: Sequen
     """
     load_model(model)
     words = distinct_words(docs, model, text)
-    most = F.col("n").desc(), F.col("word")
-    common = words.filter(F.length("word") <= COMMON_LENGTH).orderBy(*most).limit(COMMON_WORDS)
-    pieces = {r.word: r.pieces for r in common.collect()}
     keep = [c for c in keep if c not in ("n_bytes", "n_tokens")]
     added = "__bytes long, __known long, __others array<struct<word:string,n:long>>"
-    texts = map_texts(docs, text, keep, added, look_up(pieces))
+    texts = map_texts(docs, text, keep, added, look_up(common_words(words, COMMON_WORDS)))
     texts = written(texts.withColumn("__row", F.monotonically_increasing_id()), "text-words")
     others = texts.select("__row", F.inline("__others")).join(words.select("word", "pieces"), "word").groupBy("__row").agg(
         F.sum(F.col("n") * F.col("pieces")).alias("__more"))
