@@ -93,24 +93,29 @@ def point_density(bld: DataFrame, metrics: DataFrame, names: list[str]) -> DataF
     )
 
 
-def footprint_cells(bld: DataFrame, cell: float = RASTER_CELL) -> DataFrame:
-    """The cells whose centres lie inside each building.
+def footprint_rows(bld: DataFrame, cell: float = RASTER_CELL) -> DataFrame:
+    """The cells whose centres lie inside each building, as runs from ``first`` to ``last`` per row ``cy``.
 
     Each edge meets only the rows of cells that it crosses; between every second pair of crossings of a row
-    lie the cells inside. The work grows with the edges' heights and the cells returned, not with their product.
+    lie the cells inside. The work grows with the edges' heights, not with the area.
     """
-    first, last = F.ceil(F.col("ay") / cell - 0.5), F.ceil(F.col("by") / cell - 0.5) - 1
+    low, high = F.ceil(F.col("ay") / cell - 0.5), F.ceil(F.col("by") / cell - 0.5) - 1
     centre = (F.col("cy") + 0.5) * cell
     crossings = (
-        G.edge_rows(bld).filter(first <= last)
-        .withColumn("cy", F.explode(F.sequence(first, last)))
+        G.edge_rows(bld).filter(low <= high)
+        .withColumn("cy", F.explode(F.sequence(low, high)))
         .groupBy("bid", "cy").agg(F.sort_array(F.collect_list(
             F.col("ax") + (centre - F.col("ay")) * (F.col("bx") - F.col("ax")) / (F.col("by") - F.col("ay")))).alias("x"))
     )
     spans = crossings.select("bid", "cy", F.explode(F.expr(
         "transform(sequence(0, size(x) - 2, 2), i -> named_struct('enter', x[i], 'leave', x[i + 1]))")).alias("s"))
-    enter, leave = F.ceil(F.col("s.enter") / cell - 0.5), F.ceil(F.col("s.leave") / cell - 0.5) - 1
-    return spans.filter(enter <= leave).select("bid", F.explode(F.sequence(enter, leave)).alias("cx"), "cy")
+    first, last = F.ceil(F.col("s.enter") / cell - 0.5), F.ceil(F.col("s.leave") / cell - 0.5) - 1
+    return spans.select("bid", "cy", first.alias("first"), last.alias("last")).filter("first <= last")
+
+
+def footprint_cells(bld: DataFrame, cell: float = RASTER_CELL) -> DataFrame:
+    """The cells whose centres lie inside each building."""
+    return footprint_rows(bld, cell).select("bid", F.explode(F.sequence("first", "last")).alias("cx"), "cy")
 
 
 def outline_distance(cells: DataFrame, bld: DataFrame, cell: float = RASTER_CELL, block: int = 16) -> DataFrame:

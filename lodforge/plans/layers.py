@@ -70,10 +70,10 @@ def building_layer(s: CropStage, m: CityModel) -> DataFrame:
     """
     names = s.names
     b = fp.buildings(s.footprints, registry=True)
-    metrics = s.candidates.select("bid", "source", "fraction")
+    fraction = s.fraction.select("bid", "source", "fraction")
     dens = cov.point_density(b, s.metrics, names)
     rad = cov.nodata_radius(cov.outline_distance(s.cells, s.buildings), s.raster, names)
-    per_src = metrics.join(dens, ["bid", "source"], "left").join(rad, ["bid", "source"], "left")
+    per_src = dens.join(fraction, ["bid", "source"], "left").join(rad, ["bid", "source"], "left")
     wide_src = per_src.groupBy("bid").pivot("source", names).agg(
         F.first("fraction").alias("nodata_fractie"), F.first("radius").alias("nodata_radius"),
         F.first("density").alias("puntdichtheid"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodforge.operators import coverage as cov
+from lodforge.operators import imagelines as il
 from lodforge.operators import reconstruct as rc
 from lodforge.operators import solids as so
 from lodforge.plans.coverage import CropStage
@@ -362,6 +363,14 @@ def detect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lines(spark, data_dir).filter(F.col("length") > 0).withColumnRenamed("bid", "identificatie")
 
 
+def image_rooflines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra roof lines from true-ortho images, for buildings whose chosen survey comes from image matching."""
+    s = CropStage(spark, data_dir)
+    matched = s.choice.filter(F.col("source") == cov.DIM_SOURCE).select("bid")
+    bld = s.buildings.join(matched, "bid", "left_semi").select("bid", "edges").checkpoint()
+    return il.image_lines(bld, tb.read_ortho_pixels(spark, data_dir)).withColumnRenamed("bid", "identificatie")
+
+
 def regularize_lines(spark: SparkSession, data_dir: str, angle_deg: float = 5.0) -> DataFrame:
     """Nearly parallel lines (within ``angle_deg`` and the distance parameter) merged and extended.
 

@@ -82,6 +82,16 @@ TREE_INSTANCES = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
+ORTHO_PIXELS = T.StructType([
+    T.StructField("image_name", T.StringType()),
+    T.StructField("origin_x", T.DoubleType()),
+    T.StructField("origin_y", T.DoubleType()),
+    T.StructField("pixel_size", T.DoubleType()),
+    T.StructField("py", T.LongType()),
+    T.StructField("px", T.LongType()),
+    T.StructField("grey", T.ArrayType(T.IntegerType())),
+])
+
 SCHEMAS = {
     "footprints": FOOTPRINTS,
     "points": POINTS,
@@ -90,6 +100,7 @@ SCHEMAS = {
     "city_features": CITY_FEATURES,
     "city_tiles": CITY_TILES,
     "tree_instances": TREE_INSTANCES,
+    "ortho_pixels": ORTHO_PIXELS,
 }
 
 
@@ -129,3 +140,7 @@ def read_city_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_tree_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tree_instances")
+
+
+def read_ortho_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ortho_pixels")
