@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodforge.operators.mesh import with_triangles
 from lodforge.sources import cityjson as cj
 
 ROOF, GROUND, WALL, INNER_WALL = 1, 0, 2, 3
@@ -287,11 +288,12 @@ def face_measures(faces: DataFrame) -> DataFrame:
 
 
 def triangulate_surfaces(fm: DataFrame) -> DataFrame:
-    """Per object and geometry with a lod: faces, triangles (n - 2 + 2h per face) and 3D area."""
-    return fm.filter(F.col("lod").isNotNull()).groupBy(*GEOM_KEY).agg(
+    """Per object and geometry with a lod: its faces, their triangles and the triangles' area."""
+    mesh = with_triangles(fm.filter(F.col("lod").isNotNull()), GEOM_KEY)
+    return mesh.groupBy(*GEOM_KEY).agg(
         F.count(F.lit(1)).cast("int").alias("face_count"),
-        F.sum("triangles").cast("int").alias("triangle_count"),
-        F.sum("area").alias("area"),
+        (F.sum(F.size("corner_numbers")) / 3).cast("int").alias("triangle_count"),
+        F.sum("mesh_area").alias("area"),
     ).drop("gidx", "run_id", "feature_id")
 
 
