@@ -76,6 +76,29 @@ def with_lonlat(df, x: str, y: str, lon: str = "lon", lat: str = "lat"):
     return out.withColumn(lat, F.degrees(F.col("_phi"))).drop("_t", "_phi")
 
 
+def with_globe_transform(df, origin: str, column: str = "transform"):
+    """Add the 4 x 4 matrix, by columns, that takes metres east, north and up of a Lambert-93 place to the globe.
+
+    ``origin`` is an array of x, y and height. The result counts in metres from the earth's centre. The directions of
+    the grid are measured over 100 m, so that its turn and scale at the place are included.
+    """
+    e2 = (2 - 1 / GRS80_INV_F) / GRS80_INV_F
+    places = {"o": (0, 0), "e": (100, 0), "n": (0, 100)}
+    out = df
+    for p, (dx, dy) in places.items():
+        out = out.withColumn("_x", F.col(origin)[0] + dx).withColumn("_y", F.col(origin)[1] + dy)
+        out = with_lonlat(out, "_x", "_y", "_lon", "_lat")
+        lon, lat, h = F.radians("_lon"), F.radians("_lat"), F.col(origin)[2]
+        across = GRS80_A / F.sqrt(1 - e2 * F.sin(lat) ** 2)
+        out = out.withColumn(f"_{p}", F.array((across + h) * F.cos(lat) * F.cos(lon), (across + h) * F.cos(lat) * F.sin(lon),
+                                              (across * (1 - e2) + h) * F.sin(lat)))
+        if p == "o":
+            out = out.withColumn("_up", F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)))
+    axes = [F.array(*[(F.col(f"_{p}")[i] - F.col("_o")[i]) / 100 for i in range(3)], F.lit(0.0)) for p in "en"]
+    matrix = F.concat(*axes, F.concat("_up", F.array(F.lit(0.0))), F.concat("_o", F.array(F.lit(1.0))))
+    return out.withColumn(column, matrix).drop("_x", "_y", "_lon", "_lat", "_up", *[f"_{p}" for p in places])
+
+
 def check_pair(src: str, dst: str) -> None:
     if (src.upper(), dst.upper()) not in SUPPORTED:
         raise ValueError(f"unsupported transformation {src} -> {dst}")

@@ -2,48 +2,56 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURE_CAP = 64
-MAX_LEVEL = 12
+#: Side of the tiles, in metres, in which items are first gathered, and how often these may be quartered.
+BASE_SIDE, DEPTH = 1024.0, 10
+TILE = ["level", "tx", "ty"]
+
+
+def place_items(items: DataFrame, cap: int = FEATURE_CAP) -> tuple[DataFrame, float, float, float]:
+    """The tile of each item (``id`` and bounds): ``level``, ``tx``, ``ty``; also the root's corner and side.
+
+    Items count where the centre of their bounds lies. A base tile with more than ``cap`` items is quartered until
+    no part has more. Nothing is grouped by larger tiles, so that no key holds more than the items of one base tile.
+    """
+    centred = items.withColumn("cx", (F.col("min_x") + F.col("max_x")) / 2).withColumn("cy", (F.col("min_y") + F.col("max_y")) / 2)
+    west, south, east, north = centred.agg(F.min("cx"), F.min("cy"), F.max("cx"), F.max("cy")).first()
+    x0, y0 = (math.floor((v or 0.0) / BASE_SIDE) * BASE_SIDE for v in (west, south))
+    extent = max((east or 0.0) - x0, (north or 0.0) - y0, 1.0)
+    base = max(0, math.ceil(math.log2(math.nextafter(extent, math.inf) / BASE_SIDE)))
+    side = BASE_SIDE * 2 ** base
+    own = F.lit(side) / F.pow(F.lit(2.0), F.col("level"))
+    levels = centred.select("id", "cx", "cy", F.explode(F.sequence(F.lit(base), F.lit(base + DEPTH))).alias("level"))
+    levels = levels.select("id", "level", F.floor((F.col("cx") - x0) / own).alias("tx"), F.floor((F.col("cy") - y0) / own).alias("ty"))
+    fits = levels.groupBy(*TILE).agg(F.count(F.lit(1)).alias("n")).filter((F.col("n") <= cap) | (F.col("level") == base + DEPTH))
+    placed = levels.join(fits.select(*TILE), TILE).groupBy("id").agg(F.min(F.struct(*TILE)).alias("tile"))
+    return placed.select("id", "tile.*"), x0, y0, side
 
 
-def quadtree(items: DataFrame, weight: str = "triangles", payload: list[str] | None = None,
-             cap: int = FEATURE_CAP, max_level: int = MAX_LEVEL) -> DataFrame:
+def quadtree(items: DataFrame, weight: str = "triangles", payload: list[str] | None = None, cap: int = FEATURE_CAP) -> DataFrame:
     """Tiles of a quadtree over ``items`` (id, min/max x, y, z, ``weight``).
 
-    Every item sits at the centre of its bounds. Each item is counted at every level (one exploded
-    row per level, then a group-by on (level, x, y)); an item's own tile is the shallowest one holding
-    at most ``cap`` items, so no tile lists more than ``cap`` items unless ``max_level`` is reached.
-    A tile is kept when it or a tile below it holds items; its bounds cover all items below it, with
-    their true z range. ``payload`` columns are listed per item in the tile that holds it.
+    Every item lies in one tile without parts, and a tile is kept when it or a part of it holds items. Its bounds cover all
+    items below it, with their true z range. ``items`` lists what lies in the tile itself, with the ``payload`` columns.
+    ``geometric_error`` is 0 for a tile that shows its items, and else an eighth of its side. ``parent_tx`` and
+    ``parent_ty`` name the tile above.
     """
-    payload = payload or []
-    it = items.withColumn("cx", (F.col("min_x") + F.col("max_x")) / 2).withColumn(
-        "cy", (F.col("min_y") + F.col("max_y")) / 2)
-    ext = it.agg(F.min("cx").alias("x0"), F.min("cy").alias("y0"),
-                 F.greatest(F.max("cx") - F.min("cx"), F.max("cy") - F.min("cy"), F.lit(1.0)).alias("size"))
-    x0, y0, size = ext.first()
-    it = it.withColumn("x0", F.lit(x0)).withColumn("y0", F.lit(y0)).withColumn("size", F.lit(size))
-    lv = it.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(max_level))))
-    span = F.col("size") * (1 + 1e-9) / F.pow(F.lit(2.0), F.col("level"))
-    lv = lv.withColumn("tx", F.floor((F.col("cx") - F.col("x0")) / span)).withColumn(
-        "ty", F.floor((F.col("cy") - F.col("y0")) / span))
-    counts = lv.groupBy("level", "tx", "ty").agg(F.count(F.lit(1)).alias("below"))
-    lv = lv.join(counts, ["level", "tx", "ty"])
-    own = lv.filter((F.col("below") <= cap) | (F.col("level") == max_level)).groupBy("id").agg(
-        F.min("level").alias("own_level"))
-    lv = lv.join(own, "id").filter(F.col("level") <= F.col("own_level"))
-    tiles = lv.groupBy("level", "tx", "ty").agg(
-        F.count(F.lit(1)).alias("features_below"),
-        F.count_if(F.col("level") == F.col("own_level")).alias("features"),
-        F.sum(F.when(F.col("level") == F.col("own_level"), F.col(weight)).otherwise(0)).alias(weight),
-        F.min("min_x").alias("min_x"), F.max("max_x").alias("max_x"),
-        F.min("min_y").alias("min_y"), F.max("max_y").alias("max_y"),
-        F.min("min_z").alias("min_z"), F.max("max_z").alias("max_z"),
-        F.collect_list(F.when(F.col("level") == F.col("own_level"),
-                              F.struct("id", "cx", "cy", *payload))).alias("items"),
-    )
-    return tiles.withColumn("parent_tx", F.when(F.col("level") > 0, F.floor(F.col("tx") / 2))).withColumn(
-        "parent_ty", F.when(F.col("level") > 0, F.floor(F.col("ty") / 2)))
+    placed, _, _, side = place_items(items, cap)
+    bounds = [f(f"{e}_{a}").alias(f"{e}_{a}") for a in "xyz" for e, f in (("min", F.min), ("max", F.max))]
+    full = items.join(placed, "id").groupBy(*TILE).agg(
+        F.count(F.lit(1)).alias("features"), F.sum(weight).alias(weight), *bounds,
+        F.collect_list(F.struct("id", ((F.col("min_x") + F.col("max_x")) / 2).alias("cx"), ((F.col("min_y") + F.col("max_y")) / 2).alias("cy"),
+                                *(payload or []))).alias("items"))
+    up = full.select("*", F.explode(F.sequence(F.lit(0), F.col("level"))).alias("above")).select(
+        "*", (F.col("above") == F.col("level")).alias("own"), F.pow(F.lit(2), F.col("level") - F.col("above")).cast("long").alias("parts"))
+    tiles = up.groupBy(F.col("above").alias("level"), F.floor(F.col("tx") / F.col("parts")).alias("tx"), F.floor(F.col("ty") / F.col("parts")).alias("ty")).agg(
+        F.sum("features").alias("features_below"), F.sum(F.when(F.col("own"), F.col("features")).otherwise(0)).alias("features"),
+        F.sum(F.when(F.col("own"), F.col(weight)).otherwise(0)).alias(weight), *bounds, F.first(F.when(F.col("own"), F.col("items")), True).alias("items"))
+    error = F.when(F.col("features") > 0, 0.0).otherwise(side / 8 / F.pow(F.lit(2.0), F.col("level")))
+    return tiles.withColumn("geometric_error", error).withColumns(
+        {f"parent_{t}": F.when(F.col("level") > 0, F.floor(F.col(t) / 2)) for t in ("tx", "ty")})

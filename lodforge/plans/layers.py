@@ -12,10 +12,12 @@ from lodforge.operators import fit
 from lodforge.operators import footprints as fp
 from lodforge.operators import tiles as tl
 from lodforge.operators import trees as tr
+from lodforge.operators.mesh import with_triangles
 from lodforge.plans import reconstruction as prc
 from lodforge.plans.city import CityModel
 from lodforge.plans.coverage import CropStage
 from lodforge.session import new_work_dir
+from lodforge.sinks.gltf import tile_contents
 from lodforge.sources import tables as tb
 
 LODS = ["1.2", "1.3", "2.2"]
@@ -151,34 +153,77 @@ def write_gis_layers(r: prc.Reconstruction, m: CityModel) -> DataFrame:
     return counts
 
 
-def building_meshes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per building of the latest models: bounds, LoD 2.2 triangle count and id, for tiling."""
-    m = CityModel.from_dir(spark, data_dir)
-    fm = m.face_measures.filter(F.expr("try_cast(lod AS DOUBLE) = 2.2"))
-    bounds = fm.select("feature_id", F.explode("rings").alias("r")).select("feature_id", F.explode("r").alias("p"))
-    bb = bounds.groupBy("feature_id").agg(
-        F.min("p.x").alias("min_x"), F.max("p.x").alias("max_x"), F.min("p.y").alias("min_y"),
-        F.max("p.y").alias("max_y"), F.min("p.z").alias("min_z"), F.max("p.z").alias("max_z"))
-    tri = fm.groupBy("feature_id").agg(F.sum("triangles").alias("triangles"))
-    return bb.join(tri, "feature_id").withColumnRenamed("feature_id", "id")
+def building_meshes(m: CityModel, attributes: tuple[str, ...]) -> DataFrame:
+    """Triangles of each building's latest LoD 2.2 solids: one row per face, with display colour and chosen attributes."""
+    solids = m.face_measures.filter((F.col("type") == "BuildingPart") & (F.col("gtype") == "Solid") & F.expr("try_cast(lod AS DOUBLE) = 2.2"))
+    faces = with_triangles(solids, ["feature_id", "object_id", "gidx", "label"]).filter(F.size("corner_numbers") > 0)
+    last = faces.groupBy("object_id").agg(F.max("gidx").alias("gidx"))
+    colour = F.when(F.col("label") == ct.ROOF, ct.ROOF_COLOR).when(F.col("label") == ct.GROUND, ct.FLOOR_COLOR).otherwise(ct.WALL_COLOR)
+    chosen = m.objects.filter(F.col("type") == "Building").groupBy("feature_id").agg(F.first("attributes").alias("attributes")).select(
+        "feature_id", F.to_json(F.struct(*[F.get_json_object("attributes", f"$.{a}").alias(a) for a in attributes])).alias("properties"))
+    return faces.join(last, ["object_id", "gidx"]).join(chosen, "feature_id", "left").select(
+        F.col("feature_id").alias("id"), "properties", colour.alias("colour"), "corners", "corner_numbers")
+
+
+def mesh_bounds(faces: DataFrame) -> DataFrame:
+    """Bounds and triangle count per building."""
+    ends = [(f"{e}_{a}", F.expr(f"array_{e}(transform(corners, c -> c[{i}]))")) for i, a in enumerate("xyz") for e in ("min", "max")]
+    return faces.select("id", (F.size("corner_numbers") / 3).cast("long").alias("triangles"), *[c.alias(n) for n, c in ends]).groupBy("id").agg(
+        F.sum("triangles").alias("triangles"), *[(F.min if n.startswith("min") else F.max)(n).alias(n) for n, _ in ends])
+
+
+def building_tiles(m: CityModel, attributes: tuple[str, ...] = ("identificatie", "oorspronkelijkbouwjaar"), outlines: bool = False) -> DataFrame:
+    """A quadtree of tiles over the latest models; tiles with buildings hold their meshes as glTF bytes in ``content``.
+
+    Places in a tile's mesh count from ``origin``: the middle of its bounds, at their lowest height.
+    """
+    faces = building_meshes(m, attributes).checkpoint()
+    origin = F.array((F.col("min_x") + F.col("max_x")) / 2, (F.col("min_y") + F.col("max_y")) / 2, F.col("min_z"))
+    tiles = tl.quadtree(mesh_bounds(faces)).withColumn("origin", origin).checkpoint()
+    of = tiles.filter("features > 0").select(*tl.TILE, "origin", F.explode("items").alias("i")).select(*tl.TILE, "origin", "i.id")
+    return tiles.join(tile_contents(faces.join(of, "id"), tl.TILE, outlines), tl.TILE, "left")
 
 
 def export_3d_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quadtree of 3D tiles over the building meshes: per tile its level, bounds (true z range),
-    feature and triangle counts, and whether it holds features itself."""
-    return tl.quadtree(building_meshes(spark, data_dir), weight="triangles")
+    """A quadtree of 3D tiles over the latest buildings: bounds, counts, geometric error and meshes per tile."""
+    return building_tiles(CityModel.from_dir(spark, data_dir))
+
+
+def tileset_json(tiles: DataFrame) -> DataFrame:
+    """``tileset``: each tile as a tileset of its own, which names its mesh and the tilesets of its parts.
+
+    ``tiles`` has bounds in degrees and metres, and ``transform``. No document holds more than one tile and its parts.
+    """
+    region = F.array(*[F.radians(c) for c in ("west", "south", "east", "north")], "min_z", "max_z")
+    name = F.concat_ws("/", *[F.col(c).cast("string") for c in tl.TILE])
+    described = tiles.withColumn("volume", F.struct(region.alias("region"))).withColumn("name", name)
+    part = F.struct(F.col("volume").alias("boundingVolume"), F.col("geometric_error").alias("geometricError"),
+                    F.struct(F.concat(F.lit("/"), "name", F.lit(".json")).alias("uri")).alias("content"))
+    parts = described.filter("level > 0").groupBy((F.col("level") - 1).alias("level"), F.col("parent_tx").alias("tx"), F.col("parent_ty").alias("ty")).agg(
+        F.sort_array(F.collect_list(F.struct("name", part.alias("part")))).alias("parts"))
+    own = F.when(F.col("features") > 0, F.struct(F.concat(F.lit("/"), "name", F.lit(".glb")).alias("uri")))
+    root = F.struct(F.col("volume").alias("boundingVolume"), F.col("geometric_error").alias("geometricError"), F.lit("ADD").alias("refine"),
+                    F.when(F.col("features") > 0, F.col("transform")).alias("transform"), own.alias("content"), F.col("parts.part").alias("children"))
+    document = F.to_json(F.struct(F.struct(F.lit("1.1").alias("version")).alias("asset"), F.col("geometric_error").alias("geometricError"), root.alias("root")))
+    return described.join(parts, tl.TILE, "left").withColumn("tileset", document).drop("volume", "name", "parts")
 
 
 def publish_3d_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tile tree with bounds in longitude and latitude, for streaming display."""
+    """The 3D tiles on the globe: bounds in longitude and latitude, the place of each mesh and a tileset document per tile.
+
+    The tiles are written, meshes included, as a table under the work folder; the returned rows are read back from it.
+    Heights count as heights above the ellipsoid.
+    """
     t = export_3d_tiles(spark, data_dir)
     # The axes of the two systems are turned against each other, so every corner can be the outermost.
     corners = [(x, y) for x in ("min_x", "max_x") for y in ("min_y", "max_y")]
     for n, (x, y) in enumerate(corners):
         t = pj.with_lonlat(t, x, y, f"_lon{n}", f"_lat{n}")
     lons, lats = [f"_lon{n}" for n in range(4)], [f"_lat{n}" for n in range(4)]
-    return t.withColumns({"west": F.least(*lons), "south": F.least(*lats), "east": F.greatest(*lons),
-                          "north": F.greatest(*lats)}).drop(*lons, *lats)
+    t = t.withColumns({"west": F.least(*lons), "south": F.least(*lats), "east": F.greatest(*lons),
+                       "north": F.greatest(*lats)}).drop(*lons, *lats)
+    tileset_json(pj.with_globe_transform(t, "origin")).write.parquet(out := new_work_dir(spark, "tiles"))
+    return spark.read.parquet(out)
 
 
 def export_instance_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
