@@ -73,13 +73,14 @@ def test_toxicity_on_held_out_rows(spark, prose):
         for _ in range(3 if toxic else 0):
             text.insert(pick.randrange(len(text)), pick.choice(insult))
         rows.append((" ".join(text), int(toxic)))
-    model = toxicity.fit_toxicity(rows[:600])
+    schema = "text string, toxic int"
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows[:600], schema))
     docs = spark.createDataFrame([(i, t, y, "kept") for i, (t, y) in enumerate(rows[600:] + [(None, 0), ("", 0), ("word " * 50_000, 0)])],
                                  "doc_id long, text string, label int, score string")
     got = toxicity.score_toxicity(docs, model).collect()
     assert all(0 <= r.score <= 1 for r in got)
     assert sum((r.score >= 0.7) == bool(r.label) for r in got) / len(got) > 0.95
-    assert toxicity.fit_toxicity([]).open().score(b"anything") < 0.01
+    assert toxicity.fit_toxicity(spark.createDataFrame([], schema)).open().score(b"anything") < 0.01
 
 
 def test_chats_keep_only_maximal_conversations(spark):
