@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodforge.llm.common import table, text_or_empty, written
@@ -107,7 +107,16 @@ def delete_repeated_lines(docs: DataFrame) -> DataFrame:
     none = F.array().cast(removed.schema["runs"].dataType)
     lines = F.split(text_or_empty("text"), "\n")
     texts = docs.select("doc_id", "text").join(removed, "doc_id", "left").withColumn("runs", F.coalesce("runs", none))
-    kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: (i >= r["first_line"]) & (i < r["first_line"] + r["lines"])))
+
+    def stretch(lines: Column, i: Column) -> Column:
+        """The lines between the removed run before ``i`` and the next one."""
+        before, after = F.get("runs", i - 1), F.get("runs", i)
+        start = F.coalesce(before["first_line"] + before["lines"], F.lit(0))
+        return F.slice(lines, start + 1, F.coalesce(after["first_line"], F.size(lines)) - start)
+
+    # The one-element array binds a text's lines, which are then split once and not for every run.
+    kept = F.transform(F.array(lines), lambda own: F.flatten(F.transform(
+        F.sequence(F.lit(0), F.size("runs")), lambda i: stretch(own, i))))[0]
     return texts.select(
         "doc_id", F.when(F.size("runs") == 0, text_or_empty("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.size(lines).cast("long").alias("n_lines"),
