@@ -26,12 +26,22 @@ NOTICES = {
     "gpl": ["this work is licensed under the gnu general public license",
             "this program is free software you can redistribute it and or modify it under the terms of the gnu "
             "general public license as published by the free software foundation"],
+    "lgpl": ["this work is licensed under the gnu lesser general public license",
+             "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+             "lesser general public license as published by the free software foundation"],
+    "agpl": ["this work is licensed under the gnu affero general public license",
+             "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+             "affero general public license as published by the free software foundation"],
     "cc-by": ["this work is licensed under a creative commons attribution license"],
     "cc-by-sa": ["this work is licensed under a creative commons attribution sharealike license"],
     "cc-by-nc": ["this work is licensed under a creative commons attribution noncommercial license"],
 }
-#: What has to follow the word "attribution" in a notice, for licences whose notices differ in little else.
+#: What has to follow the word "attribution" or "gnu" in a notice, for licences whose notices differ in little else.
+TERM_WORDS = ("attribution", "gnu")
 TERMS = {
+    "gpl": r"^general\b",
+    "lgpl": r"^(lesser|library)\b",
+    "agpl": r"^affero\b",
     "cc-by": r"^(?!non ?commercial|share ?alike|no ?deriv)",
     "cc-by-sa": r"^((non ?commercial|no ?deriv\w*|works) )*share ?alike\b",
     "cc-by-nc": r"^((share ?alike|no ?deriv\w*|works) )*non ?commercial\b",
@@ -80,7 +90,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, Sequence[str]] = PHRASE
     wherever its diagonal has all votes. For notices, diagonals at most ``shift`` words apart are merged,
     which allows for left-out and added words; a merged span counts if it holds ``share`` of the
     template's different grams within a stretch of at most one and a half times the template, and if the
-    words after "attribution" in it fit the label's pattern in ``terms``, if it has one.
+    words after one of ``TERM_WORDS`` in it fit the label's pattern in ``terms``, if it has one.
 
     Returns one row per ``doc_id`` (rows that share an id are read as one document): ``n_words``,
     ``phrase_starts`` (word numbers, sorted), ``phrase_labels``, ``labels`` (both sorted, distinct) and
@@ -91,8 +101,8 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, Sequence[str]] = PHRASE
                       F.lit(None).cast("string").alias("terms"))
 
     def terms_at(words: Column, i: Column) -> Column:
-        """The words that follow "attribution", if it stands in the gram at ``i``."""
-        return F.coalesce(*[F.when(F.get(words, i + k) == "attribution", F.array_join(F.slice(words, i + k + 2, 6), " "))
+        """The words that follow one of ``TERM_WORDS``, if it stands in the gram at ``i``."""
+        return F.coalesce(*[F.when(F.get(words, i + k).isin(*TERM_WORDS), F.array_join(F.slice(words, i + k + 2, 6), " "))
                             for k in range(GRAM)])
 
     def places_of(words: Column) -> Column:
