@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -16,6 +17,8 @@ from lodforge.llm.common import map_texts, table, text_or_empty
 #: Lower-cases A-Z and turns every other ASCII character but letters and digits into a space.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+#: Bytes of windows in one automaton, which takes some 40 times as much memory.
+WINDOW_BYTES = 1 << 21
 SPANS = "array<struct<start:long,end:long,first_word:long,last_word:long>>"
 
 
@@ -31,20 +34,42 @@ def windows(item: bytes, width: int) -> Iterator[bytes]:
         yield b" ".join(words[i:i + width])
 
 
-def _scan(patterns: dict[str, list[str]]):
-    """A scanner for one task: texts in; word counts, hit words, item ids and spans out."""
-    machine = ahocorasick.Automaton()
-    for window, items in patterns.items():
-        machine.add_word(f" {window} ", (len(window) + 1, items))
-    machine.make_automaton()
-
-    def one(text: bytes) -> tuple[int, int, list[str], list[dict]]:
-        words = normalise(text)
-        if not words:
-            return 0, 0, [], []
-        # One character per byte, so that positions are byte positions.
-        found = list(machine.iter(f" {words.decode('latin-1')} "))
-        n_words = words.count(b" ") + 1
+def automatons(items: Sequence[tuple[str, bytes]], width: int, most: int) -> Iterator[ahocorasick.Automaton]:
+    """Automatons of all the items' windows, each of bounded size; the last is yielded even without any window."""
+    patterns: dict[str, list[str]] = defaultdict(list)
+
+    def built() -> ahocorasick.Automaton:
+        machine = ahocorasick.Automaton()
+        for window, ids in patterns.items():
+            machine.add_word(f" {window} ", (len(window) + 1, ids))
+        machine.make_automaton()
+        return machine
+
+    size = 0
+    for item, text in items:
+        for window in set(windows(text, width)):
+            if size > most:
+                yield built()
+                patterns.clear()
+                size = 0
+            patterns[window.decode("latin-1")].append(item)
+            size += len(window)
+    if patterns or not size:
+        yield built()
+
+
+def _scan(items: Sequence[tuple[str, bytes]], width: int, most: int):
+    """A scanner for one task: texts in; word counts, hit words, item ids and spans out.
+
+    A benchmark that needs several automatons has them built one after another for each batch of texts, so that a task
+    never holds more than two.
+    """
+    first = list(islice(automatons(items, width, most), 2))
+    only = first if len(first) == 1 else None
+    del first
+
+    def finish(text: bytes, words: bytes, found: list[tuple[int, tuple[int, list[str]]]]) -> tuple[int, int, list[str], list[dict]]:
+        n_words = words.count(b" ") + 1 if words else 0
         if not found:
             return n_words, 0, [], []
         spaces = np.flatnonzero(np.frombuffer(b" " + words, np.uint8) == 32)
@@ -62,16 +87,25 @@ def _scan(patterns: dict[str, list[str]]):
                  for a, b in zip(first, last, strict=True)]
         return n_words, int((last - first + 1).sum()), sorted({i for _, (_, items) in found for i in items}), spans
 
-    return lambda texts: list(zip(*map(one, texts), strict=True)) if texts else [[], [], [], []]
+    def scan(texts: list[bytes]) -> list:
+        words = [normalise(t) for t in texts]
+        found: list[list] = [[] for _ in texts]
+        for machine in only or automatons(items, width, most):
+            for own, w in zip(found, words, strict=True):
+                if w:  # one character per byte, so that positions are byte positions
+                    own.extend(machine.iter(f" {w.decode('latin-1')} "))
+        return list(zip(*map(finish, texts, words, found), strict=True)) if texts else [[], [], [], []]
+
+    return scan
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", keep: list[str] | None = None,
-                   width: int = 10, max_bytes: int = 64 << 20) -> DataFrame:
+                   width: int = 10, max_bytes: int = 64 << 20, window_bytes: int = WINDOW_BYTES) -> DataFrame:
     """Mark the words of each document that lie in ``width`` consecutive words of a benchmark item.
 
-    All items form one automaton, and each text is scanned once. Test sets are small: the automaton is
-    built from at most ``max_bytes`` of item text, and a larger benchmark raises an error that asks for
-    several calls with parts of it, rather than being cut.
+    All items form one automaton, and each text is scanned once. An automaton holds up to
+    ``window_bytes`` of windows, about those of 200 kB of item text; a larger benchmark forms several, with the same result. Each task holds the items' text, of at most
+    ``max_bytes``, and two automatons; beyond that an error asks for several calls with parts of the benchmark.
 
     Adds ``n_words``, ``n_hit``, ``item_ids`` (sorted as text) and ``spans``: character positions in the
     original text and word numbers of each hit passage. Null texts and items have no words.
@@ -80,13 +114,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", ke
                              text_or_empty("text").cast("binary").alias("text"))
     if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > max_bytes:
         raise ValueError(f"the benchmark holds more than {max_bytes} bytes; pass it in parts")
-    patterns: dict[str, list[str]] = defaultdict(list)
-    for item in items.collect():
-        for window in set(windows(bytes(item.text), width)):
-            patterns[window.decode("latin-1")].append(item.item_id or "")
-    shared = docs.sparkSession.sparkContext.broadcast(dict(patterns))
+    shared = docs.sparkSession.sparkContext.broadcast([(r.item_id or "", bytes(r.text)) for r in items.collect()])
     return map_texts(docs, text, keep or docs.columns, f"n_words long, n_hit long, item_ids array<string>, spans {SPANS}",
-                     lambda: _scan(shared.value))
+                     lambda: _scan(shared.value, width, window_bytes))
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

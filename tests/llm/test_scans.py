@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from lodforge.llm import chat, decontamination, licenses, toxicity
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -12,12 +14,13 @@ def words(text):
     return WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
 
 
-def test_contamination_equals_brute_force(spark, prose):
+@pytest.mark.parametrize("window_bytes", [1 << 21, 100])
+def test_contamination_equals_brute_force(spark, prose, window_bytes):
     items = [(1, prose(1, 25)), (2, "Short one, É!"), (3, None), (4, "?!"), (10, prose(1, 12)), (11, prose(3, 10))]
     docs = [(1, prose(5, 40) + "; " + items[0][1].upper().replace(" ", " -- ") + " tail"), (2, "x short ONE é y short one É"), (3, None),
             (4, ""), (5, prose(9, 60)), (6, " ".join(items[0][1].split()[3:12])), (7, " ".join(items[0][1].split()[3:13]) * 2)]
     found = decontamination.find_benchmark(spark.createDataFrame(docs, "doc_id long, text string"),
-                                           spark.createDataFrame(items, "item_id long, text string"))
+                                           spark.createDataFrame(items, "item_id long, text string"), window_bytes=window_bytes)
     for r in found.collect():
         own, hit, ids = words(r.text), set(), set()
         for item, text in items:
@@ -62,6 +65,14 @@ def test_creative_commons_notices_are_told_apart(spark):
     assert got == {i: labels for i, labels in enumerate(v for v in kinds.values() for _ in range(2))} | {99: []}
 
 
+def test_notices_of_one_family_get_their_own_labels(spark):
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    names = {"gpl": "General Public License", "lgpl": "Lesser General Public License", "agpl": "Affero General Public License"}
+    rows = [(k, notice.format(v)) for k, v in names.items()] + [(f"{k}2", f"This work is licensed under the GNU {v}.") for k, v in names.items()]
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert got == {k: [k[:-1] if k[-1] == "2" else k] for k, _ in rows}
+
+
 def test_toxicity_on_held_out_rows(spark, prose):
     # The insults are made up for the test.
     pick = random.Random(2)
