@@ -197,11 +197,13 @@ class Reconstruction:
             F.max(F.when(F.col("lod") == lod, F.col(c))).alias(f"lod{lod.replace('.', '')}_{c}")
             for lod in ("1.2", "1.3", "2.2") for c in ("roof_faces", "volume", "valid")])
         j = self.stage.buildings.select("bid").join(self.stage.choice.select("bid", "source", "reason"), "bid", "left").join(
-            self.route.select("bid", "block_only"), "bid", "left").join(wide, "bid", "left")
-        status = (F.when(F.col("reason") == "no_points", "no_points").when(F.col("lod12_volume").isNull(), "no_roof_points")
+            self.route.select("bid", "block_only"), "bid", "left").join(wide, "bid", "left").join(
+            self.blocks.select("bid", F.lit(True).alias("block")), "bid", "left")
+        status = (F.when(F.col("reason") == "no_points", "no_points").when(F.col("block").isNull(), "no_roof_points")
+                  .when(F.col("lod12_volume").isNull(), "failed")
                   .when(F.col("block_only"), "block_only").when(F.col("lod22_volume").isNull(), "no_roof_planes").otherwise("reconstructed"))
         return j.withColumn("status", status).withColumn(
-            "incomplete", ~F.col("status").isin("reconstructed", "block_only")).drop("reason")
+            "incomplete", ~F.col("status").isin("reconstructed", "block_only")).drop("reason", "block")
 
 
 def extrude_lod13(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,46 +374,51 @@ def image_rooflines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regularize_lines(spark: SparkSession, data_dir: str, angle_deg: float = 5.0) -> DataFrame:
-    """Nearly parallel lines (within ``angle_deg`` and the distance parameter) merged and extended.
+    """Roof lines with nearly parallel ones merged and extended, by the parameters' distance and extension."""
+    prm = _params(spark, data_dir)
+    merged = merge_lines(_lines(spark, data_dir).filter(F.col("length") > 0), float(prm.get("thres_reg_line_dist", 0.6)),
+                         float(prm.get("thres_reg_line_ext", 3.0)), angle_deg)
+    return merged.withColumnRenamed("bid", "identificatie")
+
+
+def merge_lines(lines: DataFrame, dist: float, ext: float, angle_deg: float = 5.0) -> DataFrame:
+    """Merge a building's lines (bid, kind, x0, y0, x1, y1, length) within ``angle_deg`` and ``dist`` of each other.
 
     Lines are bucketed by direction and by offset from the building centre; pairs are only compared
-    across neighbouring buckets, merged by connected components, and each merged line spans the union
-    of its members along the length-weighted direction, extended by the extension parameter.
+    across neighbouring buckets. At 180 degrees directions start again, with offsets of the other sign.
+    Connected lines merge into one that spans them all along their mean direction, longer by ``ext`` at both ends.
     """
     from lodforge.operators import graph as gr
 
-    prm = _params(spark, data_dir)
-    dist = float(prm.get("thres_reg_line_dist", 0.6))
-    ext = float(prm.get("thres_reg_line_ext", 3.0))
-    ln = _lines(spark, data_dir).filter(F.col("length") > 0).withColumn("lid", F.monotonically_increasing_id()).checkpoint()
+    ln = lines.withColumn("lid", F.monotonically_increasing_id()).checkpoint()
     c = ln.groupBy("bid").agg(F.avg((F.col("x0") + F.col("x1")) / 2).alias("cx"), F.avg((F.col("y0") + F.col("y1")) / 2).alias("cy"))
     ln = ln.join(c, "bid").withColumn("ang", F.pmod(F.degrees(F.atan2(F.col("y1") - F.col("y0"), F.col("x1") - F.col("x0"))), F.lit(180.0)))
     ln = ln.withColumn("off", -F.sin(F.radians("ang")) * ((F.col("x0") + F.col("x1")) / 2 - F.col("cx"))
                        + F.cos(F.radians("ang")) * ((F.col("y0") + F.col("y1")) / 2 - F.col("cy")))
     ln = ln.withColumn("ab", F.floor(F.col("ang") / angle_deg)).withColumn("ob", F.floor(F.col("off") / dist))
-    probe = ln.select("bid", "lid", "ang", "off", F.explode(F.sequence(F.col("ab") - 1, F.col("ab") + 1)).alias("jb"),
-                      "ob").withColumn("jo", F.explode(F.sequence(F.col("ob") - 1, F.col("ob") + 1)))
-    probe = probe.withColumn("jb", F.pmod(F.col("jb"), F.lit(int(180 // angle_deg))))
+    turns = int(180 // angle_deg)
+    probe = ln.select("bid", "lid", "ang", "off", F.explode(F.sequence(F.col("ab") - 1, F.col("ab") + 1)).alias("jb"))
+    probe = probe.withColumn("off", F.when(F.col("jb").between(0, turns - 1), F.col("off")).otherwise(-F.col("off"))).withColumn(
+        "jb", F.pmod(F.col("jb"), F.lit(turns))).withColumn(
+        "jo", F.explode(F.sequence(F.floor(F.col("off") / dist) - 1, F.floor(F.col("off") / dist) + 1)))
     tgt = ln.select("bid", F.col("lid").alias("other"), F.col("ang").alias("ang2"), F.col("off").alias("off2"),
                     F.col("ab").alias("jb"), F.col("ob").alias("jo"))
-    pairs = probe.join(tgt, ["bid", "jb", "jo"]).filter(F.col("lid") < F.col("other"))
+    pairs = probe.join(tgt, ["bid", "jb", "jo"]).filter(F.col("lid") != F.col("other"))
     dang = F.abs(F.col("ang") - F.col("ang2"))
     pairs = pairs.filter((F.least(dang, 180 - dang) <= angle_deg) & (F.abs(F.col("off") - F.col("off2")) <= dist))
     comp = gr.connected_components(ln.select(F.col("lid").alias("v")), pairs.select(F.col("lid").alias("a"), F.col("other").alias("b")))
     m = ln.join(comp.withColumnRenamed("v", "lid"), "lid")
-    m = m.withColumn("ux", F.cos(F.radians("ang"))).withColumn("uy", F.sin(F.radians("ang")))
+    # Doubled angles let directions around 0 and 180 degrees have a mean.
     g = m.groupBy("bid", "label").agg(
-        (F.sum(F.col("ux") * F.col("length")) / F.sum("length")).alias("dx"),
-        (F.sum(F.col("uy") * F.col("length")) / F.sum("length")).alias("dy"),
+        (F.atan2(F.sum(F.sin(F.radians(2 * F.col("ang"))) * F.col("length")), F.sum(F.cos(F.radians(2 * F.col("ang"))) * F.col("length"))) / 2).alias("mean"),
         F.avg((F.col("x0") + F.col("x1")) / 2).alias("px"), F.avg((F.col("y0") + F.col("y1")) / 2).alias("py"),
         F.count(F.lit(1)).alias("members"), F.first("kind").alias("kind"),
         F.collect_list(F.struct("x0", "y0", "x1", "y1")).alias("segs"))
-    g = g.withColumn("dn", F.sqrt(F.col("dx") ** 2 + F.col("dy") ** 2)).withColumn("dx", F.col("dx") / F.col("dn")).withColumn(
-        "dy", F.col("dy") / F.col("dn"))
+    g = g.withColumn("dx", F.cos("mean")).withColumn("dy", F.sin("mean"))
     proj = "flatten(transform(segs, s -> array((s.x0 - px) * dx + (s.y0 - py) * dy, (s.x1 - px) * dx + (s.y1 - py) * dy)))"
     g = g.withColumn("t0", F.expr(f"array_min({proj})") - ext).withColumn("t1", F.expr(f"array_max({proj})") + ext)
     return g.select(
-        F.col("bid").alias("identificatie"), "kind", "members",
+        "bid", "kind", "members",
         (F.col("px") + F.col("t0") * F.col("dx")).alias("x0"), (F.col("py") + F.col("t0") * F.col("dy")).alias("y0"),
         (F.col("px") + F.col("t1") * F.col("dx")).alias("x1"), (F.col("py") + F.col("t1") * F.col("dy")).alias("y1"),
         (F.col("t1") - F.col("t0")).alias("length"))
