@@ -53,19 +53,25 @@ def point_normals(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("count").alias("neighbourhood"))
 
 
-def _planes(stage: CropStage, prm: dict[str, str]) -> tuple[DataFrame, DataFrame]:
-    """Labelled roof points and planes of each building's chosen survey, by the parameters."""
-    return pn.detect_planes(
-        roof_points(stage),
+def _planes(spark: SparkSession, data_dir: str):
+    prm = _params(spark, data_dir)
+    pts = roof_points(CropStage(spark, data_dir))
+    normals = rc.local_normals(pts)
+    return rc.detect_planes(
+        normals,
         epsilon=float(prm.get("plane_detect__epsilon", rc.PLANE_EPSILON)),
         min_points=int(prm.get("plane_detect__min_points", rc.PLANE_MIN_POINTS)),
         normal_angle=float(prm.get("plane_detect__normal_angle", rc.PLANE_NORMAL_ANGLE)),
-        k=int(prm.get("plane_detect__k", rc.KNN_K)))
+    ), prm
 
 
 def detect_planes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roof planes per building: support, centroid, normal, slope and offset."""
-    _, planes = _planes(CropStage(spark, data_dir), _params(spark, data_dir))
+    """Roof planes per building by region growing: support, centroid, normal, slope and offset."""
+    prm = _params(spark, data_dir)
+    _, planes = pn.detect_planes(
+        roof_points(CropStage(spark, data_dir)), float(prm.get("plane_detect__epsilon", rc.PLANE_EPSILON)),
+        int(prm.get("plane_detect__min_points", rc.PLANE_MIN_POINTS)),
+        float(prm.get("plane_detect__normal_angle", rc.PLANE_NORMAL_ANGLE)), int(prm.get("plane_detect__k", rc.KNN_K)))
     return planes.select(F.col("bid").alias("identificatie"), "source", "plane_id", F.col("count").alias("points"),
                          "mx", "my", "mz", F.col("n.x").alias("nx"), F.col("n.y").alias("ny"),
                          F.col("n.z").alias("nz"), "slope_deg", "offset")
@@ -73,8 +79,7 @@ def detect_planes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regularize_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roof planes with nearly coplanar ones merged (angle and offset limits from the parameters)."""
-    prm = _params(spark, data_dir)
-    _, planes = _planes(CropStage(spark, data_dir), prm)
+    (_, planes), prm = _planes(spark, data_dir)
     merged = rc.regularize_planes(planes, float(prm.get("plane_reg__angle", rc.REG_ANGLE_DEG)),
                                   float(prm.get("plane_reg__offset", rc.REG_OFFSET)))
     return merged.select(F.col("bid").alias("identificatie"), "source", "plane_id", "merged_id",
@@ -250,7 +255,12 @@ def _partition(spark: SparkSession, data_dir: str, stage: CropStage | None = Non
 
     prm = _params(spark, data_dir)
     s = stage or CropStage(spark, data_dir).settle()
-    labelled, planes = _planes(s, prm)
+    pts = roof_points(s)
+    normals = rc.local_normals(pts)
+    labelled, planes = rc.detect_planes(
+        normals, epsilon=float(prm.get("plane_detect__epsilon", rc.PLANE_EPSILON)),
+        min_points=int(prm.get("plane_detect__min_points", rc.PLANE_MIN_POINTS)),
+        normal_angle=float(prm.get("plane_detect__normal_angle", rc.PLANE_NORMAL_ANGLE)))
     merged = rc.regularize_planes(planes, float(prm.get("plane_reg__angle", rc.REG_ANGLE_DEG)),
                                   float(prm.get("plane_reg__offset", rc.REG_OFFSET)))
     lab = labelled.join(merged.select("bid", "source", "plane_id", "merged_id"), ["bid", "source", "plane_id"], "left")
