@@ -1,6 +1,7 @@
 """Crop-stage jobs against loop-based reimplementations on the small and the odd tables."""
 
 import os
+import re
 
 import duckdb
 import numpy as np
@@ -88,3 +89,21 @@ def test_written_crops_keep_the_type_of_their_tile(spark, case):
     assert dict(got.dtypes)["tile_x"] == dict(got.dtypes)["tile_y"] == "bigint"
     counts = bf.crop_counts(case["crops"])
     assert sum(r.points for r in got.collect()) == int(counts["inside_points"].sum() + counts["buffer_points"].sum())
+
+
+def _joins(df, capsys):
+    """The joins of a plan, without column numbers."""
+    df.explain()
+    return [re.sub(r"#\d+L?", "", line) for line in capsys.readouterr().out.splitlines() if "Join" in line]
+
+
+def test_cells_of_buildings_are_not_broadcast(spark, sf001, capsys):
+    """Cells outgrow the outlines that they come from, so no task may get all of them."""
+    s = pc.CropStage(spark, sf001)
+    by_row = [j for j in _joins(s.fraction, capsys) if "[bid, cy" in j or "[bid, cx, cy" in j]
+    assert by_row and not any("Broadcast" in j for j in by_row)
+
+
+def test_edges_are_not_broadcast_to_points(spark, sf001, capsys):
+    by_cell = [j for j in _joins(pc.CropStage(spark, sf001).crops, capsys) if "[gx, gy" in j]
+    assert by_cell and not any("Broadcast" in j for j in by_cell)
