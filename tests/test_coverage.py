@@ -107,3 +107,9 @@ def test_cells_of_buildings_are_not_broadcast(spark, sf001, capsys):
 def test_edges_are_not_broadcast_to_points(spark, sf001, capsys):
     by_cell = [j for j in _joins(pc.CropStage(spark, sf001).crops, capsys) if "[gx, gy" in j]
     assert by_cell and not any("Broadcast" in j for j in by_cell)
+
+
+def test_distances_to_outlines_broadcast_nothing(spark, sf001, capsys):
+    s = pc.CropStage(spark, sf001)
+    joins = _joins(pc.cov.outline_distance(s.cells, s.buildings), capsys)
+    assert joins and not any("Broadcast" in j for j in joins)
