@@ -6,12 +6,13 @@
   added, so a plane is refitted without reading its points again.
 * When no region fits a neighbour any more, every point takes the nearest plane among those around its patch.
 
-All steps are joins and aggregations keyed by building, survey and patch, so a roof of any size is spread over many tasks.
+The points stay spread over many tasks, by joins and aggregations keyed by building, survey and patch. Only the moments
+of the patches of one roof, which its area bounds, meet in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodforge.operators import reconstruct as rc
@@ -37,84 +38,86 @@ def with_patches(points: DataFrame, k: int) -> DataFrame:
     return p.withColumn("cx", F.floor(F.col("lx") / F.col("patch"))).withColumn("cy", F.floor(F.col("ly") / F.col("patch")))
 
 
-def fit_moments(regions: DataFrame) -> DataFrame:
-    """Add the plane of each region: centre (mx, my, mz), slopes along x and y (gx, gy), and covariances (cxx to cyz).
-
-    Slopes are null where all points lie on one line. The result is written out: filters on it would otherwise repeat
-    the whole arithmetic within themselves.
-    """
-    mean = {v: F.col(v) / F.col("c") for v in "xyz"}
-    d = regions.select("*", *[m.alias(f"m{v}") for v, m in mean.items()],
-                       *[(F.col(p) / F.col("c") - mean[p[0]] * mean[p[1]]).alias(f"c{p}") for p in PAIRS])
-    xx, yy, xy, xz, yz = (F.col(f"c{p}") for p in ("xx", "yy", "xy", "xz", "yz"))
-    spread = F.when(xx * yy - xy * xy > 1e-6 * (xx + yy) ** 2, xx * yy - xy * xy)
-    return d.withColumns({"gx": (xz * yy - yz * xy) / spread, "gy": (yz * xx - xz * xy) / spread}).checkpoint()
-
-
-def product(plane: str, other: str) -> Column:
-    """Product of the upward normals of two planes, both one long vertically."""
-    return 1 + F.col(f"{plane}gx") * F.col(f"{other}gx") + F.col(f"{plane}gy") * F.col(f"{other}gy")
-
-
-def variance_off(plane: str, region: str) -> Column:
-    """Variance of a region's points along the normal of a plane."""
-    gx, gy = F.col(f"{plane}gx"), F.col(f"{plane}gy")
-    xx, yy, zz, xy, xz, yz = (F.col(f"{region}c{p}") for p in PAIRS)
-    return (gx * gx * xx + gy * gy * yy + zz + 2 * (gx * gy * xy - gx * xz - gy * yz)) / product(plane, plane)
-
+def grow_regions(patches: DataFrame, epsilon: float, normal_angle: float) -> DataFrame:
+    """Grow planar regions from patches (bid, source, cx, cy and moments).
 
-def joins(regions: DataFrame, borders: DataFrame, epsilon: float, normal_angle: float) -> DataFrame:
-    """Which regions join which in this round: (bid, source, r, into).
+    Returns each patch with its region ``r`` and that region's plane: its points ``c``, centre (mx, my, mz) and slopes
+    along x and y (gx, gy). All rounds over one building and survey run in one task. It holds only the moments of the
+    patches, of which there are at most four a square metre, however dense the points.
 
     A region fits a larger neighbour if their normals agree and its points lie off the neighbour's plane by less than
     half of ``epsilon`` more than off their own. It joins the largest one that it fits, provided that this one stays
-    where it is in this round.
+    where it is in this round. Rounds end when no region fits a neighbour.
     """
-    plane = ["c", "mx", "my", "mz", "gx", "gy"]
-    small = regions.select(*OWNER, "r", *[F.col(c).alias(f"a_{c}") for c in [*plane, *[f"c{p}" for p in PAIRS]]])
-    large = regions.select(*OWNER, F.col("r").alias("into"), *[F.col(c).alias(f"b_{c}") for c in plane])
-    both = borders.unionByName(borders.select(*OWNER, F.col("into").alias("r"), F.col("r").alias("into")))
-    rank = F.struct(F.col("b_c").alias("c"), F.xxhash64("into").alias("h"), F.col("into").alias("r"))
-    pairs = both.join(small, [*OWNER, "r"]).join(large, [*OWNER, "into"]).withColumn("rank", rank)
-    off = F.col("a_mz") - F.col("b_mz") - sum(F.col(f"b_g{v}") * (F.col(f"a_m{v}") - F.col(f"b_m{v}")) for v in "xy")
-    cosine = product("a_", "b_") / F.sqrt(product("a_", "a_") * product("b_", "b_"))
-    # a plane through few points lies closer to them than their noise: three of its degrees of freedom are theirs
-    noise = variance_off("a_", "a_") * F.col("a_c") / (F.col("a_c") - 3)
-    fits = (cosine >= normal_angle) & (off * off / product("b_", "b_") + variance_off("b_", "a_") - noise <= (epsilon / 2) ** 2)
-    larger = F.col("rank") > F.struct(F.col("a_c").alias("c"), F.xxhash64("r").alias("h"), F.col("r").alias("r"))
-    wish = pairs.filter(larger & fits).groupBy(*OWNER, "r").agg(F.max("rank").alias("rank")).select(
-        *OWNER, "r", F.col("rank.r").alias("into")).checkpoint()
-    return wish.join(wish.select(*OWNER, F.col("r").alias("into")), [*OWNER, "into"], "left_anti").select(*OWNER, "r", "into")
-
-
-def grow_regions(patches: DataFrame, epsilon: float, normal_angle: float) -> tuple[DataFrame, DataFrame]:
-    """Grow planar regions from patches (bid, source, cx, cy and moments).
+    # defined here so that it is shipped to the executors by value, with no import of this package
+    moments = list(MOMENTS)
+
+    def _grow(pdf):
+        """Join the patches of one building and survey into regions."""
+        import numpy as np
+
+        def fit(m):
+            """Planes (c, mx, my, mz, gx, gy) and covariances; slopes are NaN where all points lie on one line."""
+            mean = m[:, 1:4] / m[:, :1]
+            cov = m[:, 4:] / m[:, :1] - mean[:, [0, 1, 2, 0, 0, 1]] * mean[:, [0, 1, 2, 1, 2, 2]]
+            xx, yy, _, xy, xz, yz = cov.T
+            spread = xx * yy - xy * xy
+            spread = np.where(spread > 1e-6 * (xx + yy) ** 2, spread, np.nan)
+            return np.column_stack([m[:, 0], mean, (xz * yy - yz * xy) / spread, (yz * xx - xz * xy) / spread]), cov
+
+        def product(p, q):
+            """Product of the upward normals of two planes, both one long vertically."""
+            return 1 + p[:, 4] * q[:, 4] + p[:, 5] * q[:, 5]
+
+        def variance_off(p, cov):
+            """Variance of a region's points along the normal of a plane."""
+            gx, gy = p[:, 4], p[:, 5]
+            xx, yy, zz, xy, xz, yz = cov.T
+            return (gx * gx * xx + gy * gy * yy + zz + 2 * (gx * gy * xy - gx * xz - gy * yz)) / product(p, p)
+
+        sums = pdf[moments].to_numpy(float)
+        plane, cov = fit(sums)
+        flat = variance_off(plane, cov) <= epsilon ** 2
+        pdf, sums, plane, cov = pdf[flat], sums[flat], plane[flat], cov[flat]
+        at = {place: i for i, place in enumerate(zip(pdf["cx"], pdf["cy"]))}
+        beside = [(i, at.get((x + dx, y + dy))) for (x, y), i in at.items() for dx, dy in ((1, 0), (0, 1), (1, 1), (1, -1))]
+        borders = np.array([b for b in beside if b[1] is not None], np.int64).reshape(-1, 2)
+        tie = np.empty(len(pdf), np.int64)  # settles which of two regions with as many points is the larger one
+        tie[np.lexsort((pdf["r"], pdf["h"]))] = np.arange(len(pdf))
+        region = np.arange(len(pdf))
+        while len(borders):
+            a, b = np.concatenate([borders, borders[:, ::-1]]).T
+            larger = (plane[b, 0] > plane[a, 0]) | ((plane[b, 0] == plane[a, 0]) & (tie[b] > tie[a]))
+            a, b = a[larger], b[larger]
+            p, q = plane[a], plane[b]
+            off = p[:, 3] - q[:, 3] - q[:, 4] * (p[:, 1] - q[:, 1]) - q[:, 5] * (p[:, 2] - q[:, 2])
+            # a plane through few points lies closer to them than their noise: three of its degrees of freedom are theirs
+            noise = variance_off(p, cov[a]) * p[:, 0] / (p[:, 0] - 3)
+            fits = (product(p, q) / np.sqrt(product(p, p) * product(q, q)) >= normal_angle) & (
+                off * off / product(q, q) + variance_off(q, cov[a]) - noise <= (epsilon / 2) ** 2)
+            a, b = a[fits], b[fits]
+            into = np.arange(len(pdf))
+            order = np.lexsort((tie[b], plane[b, 0]))  # of several, the last and largest one is kept
+            into[a[order]] = b[order]
+            moves = np.flatnonzero((into != np.arange(len(into))) & (into[into] == into))
+            if not len(moves):
+                break
+            new = np.arange(len(pdf))
+            new[moves] = into[moves]
+            np.add.at(sums, new[moves], sums[moves])
+            grown = np.unique(new[moves])
+            plane[grown], cov[grown] = fit(sums[grown])
+            region, borders = new[region], np.sort(new[borders], axis=1)
+            borders = np.unique(borders[borders[:, 0] != borders[:, 1]], axis=0)
+        out = pdf[["bid", "source", "cx", "cy"]].copy()
+        out["r"] = pdf["r"].to_numpy()[region]
+        for i, name in enumerate(("c", "mx", "my", "mz", "gx", "gy")):
+            out[name] = plane[region, i]
+        return out
 
-    Returns the region ``r`` of each patch, and the regions with their planes. Rounds end when no region fits a neighbour.
-    """
     number = F.shiftleft(F.col("cx").cast("long"), 32) + F.col("cy")
-    patches = fit_moments(patches.filter(F.col("c") >= MIN_PATCH_POINTS).withColumn("r", number)).filter(
-        variance_off("", "") <= epsilon ** 2)
-    members = patches.select(*OWNER, "cx", "cy", "r")
-    sides = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in ((1, 0), (0, 1), (1, 1), (1, -1))])
-    beside = members.select(*OWNER, "r", "cx", "cy", F.explode(sides).alias("d")).select(
-        *OWNER, "r", (F.col("cx") + F.col("d.i")).alias("cx"), (F.col("cy") + F.col("d.j")).alias("cy"))
-    borders = beside.join(members.withColumnRenamed("r", "into"), [*OWNER, "cx", "cy"]).select(*OWNER, "r", "into").checkpoint()
-    regions = patches.drop("cx", "cy")
-    while True:
-        joined = joins(regions, borders, epsilon, normal_angle).checkpoint()
-        if joined.isEmpty():
-            return members, regions
-
-        def renamed(table: DataFrame, column: str) -> DataFrame:
-            new = joined.select(*OWNER, F.col("r").alias(column), F.col("into").alias("_new"))
-            return table.join(new, [*OWNER, column], "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-        members = renamed(members, "r").checkpoint()
-        borders = renamed(renamed(borders, "r"), "into").filter(F.col("r") != F.col("into")).select(
-            *OWNER, F.least("r", "into").alias("r"), F.greatest("r", "into").alias("into")).distinct().checkpoint()
-        regions = fit_moments(renamed(regions.select(*OWNER, "r", *MOMENTS), "r").groupBy(*OWNER, "r").agg(
-            *[F.sum(m).alias(m) for m in MOMENTS]))
+    return patches.filter(F.col("c") >= MIN_PATCH_POINTS).withColumn("r", number).withColumn("h", F.xxhash64("r")).groupBy(*OWNER).applyInPandas(
+        _grow, "bid string, source string, cx long, cy long, r long, c double, mx double, my double, mz double, gx double, gy double")
 
 
 def detect_planes(points: DataFrame, epsilon: float = rc.PLANE_EPSILON, min_points: int = rc.PLANE_MIN_POINTS,
@@ -130,13 +133,12 @@ def detect_planes(points: DataFrame, epsilon: float = rc.PLANE_EPSILON, min_poin
     p = with_patches(points, k)
     products = [F.sum(F.col(f"l{a}") * F.col(f"l{b}")).alias(a + b) for a, b in PAIRS]
     patches = p.groupBy(*OWNER, "cx", "cy").agg(F.count(F.lit(1)).alias("c"), *[F.sum(f"l{v}").alias(v) for v in "xyz"], *products)
-    members, regions = grow_regions(patches, epsilon, normal_angle)
+    regions = grow_regions(patches, epsilon, normal_angle)
     # at most nine regions lie around a patch, so they fit into one row beside each of its points
     steps = F.sequence(F.lit(-1), F.lit(1))
-    around = members.withColumn("i", F.explode(steps)).withColumn("j", F.explode(steps)).select(
-        *OWNER, (F.col("cx") + F.col("i")).alias("cx"), (F.col("cy") + F.col("j")).alias("cy"), "r").distinct()
-    around = around.join(regions.select(*OWNER, "r", "c", "mx", "my", "mz", "gx", "gy"), [*OWNER, "r"]).groupBy(*OWNER, "cx", "cy").agg(
-        F.collect_list(F.struct("r", "c", "mx", "my", "mz", "gx", "gy")).alias("planes"))
+    around = regions.withColumn("i", F.explode(steps)).withColumn("j", F.explode(steps)).groupBy(
+        *OWNER, (F.col("cx") + F.col("i")).alias("cx"), (F.col("cy") + F.col("j")).alias("cy")).agg(
+        F.collect_set(F.struct("r", "c", "mx", "my", "mz", "gx", "gy")).alias("planes"))
     near = p.join(around, [*OWNER, "cx", "cy"], "left").withColumn("near", F.expr(f"""filter(transform(planes, q -> struct(
         abs(lz - q.mz - q.gx * (lx - q.mx) - q.gy * (ly - q.my)) / sqrt(1 + q.gx * q.gx + q.gy * q.gy) AS d, q.r AS r, q.c AS c)),
         q -> q.d <= {float(epsilon)!r}D)"""))
