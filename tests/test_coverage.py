@@ -10,6 +10,7 @@ import pytest
 
 import bruteforce as bf
 from data_folder import data_root
+from lodforge.operators import coverage as cov
 from lodforge.plans import coverage as pc
 
 
@@ -113,3 +114,13 @@ def test_distances_to_outlines_broadcast_nothing(spark, sf001, capsys):
     s = pc.CropStage(spark, sf001)
     joins = _joins(pc.cov.outline_distance(s.cells, s.buildings), capsys)
     assert joins and not any("Broadcast" in j for j in joins)
+
+
+def test_measures_per_survey_are_not_broadcast(spark, sf001):
+    """Each broadcast keyed by building and survey takes 68 MB or more of the driver, and a layer joins dozens of them."""
+    s = pc.CropStage(spark, sf001).settle()
+    density = cov.point_density(s.buildings, s.metrics, s.names)
+    for table in (density, s.fraction, cov.usable_sources(s.buildings, s.metrics, s.gaps, s.years, s.point_sources, s.names)):
+        table.write.format("noop").mode("overwrite").save()
+        joins = re.findall(r"BroadcastHashJoin \[bid\S*, (?:lidar_)?source", table._jdf.queryExecution().executedPlan().toString())
+        assert not joins
