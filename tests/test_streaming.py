@@ -42,6 +42,13 @@ def test_point_coverage_equals_batch(spark, sf01, scattered):
     assert _rows(got, key) == _rows(want, key)
 
 
+def test_point_coverage_keeps_no_state_of_all_points(spark, sf01, scattered):
+    """A state of every point seen would be written anew with each file."""
+    work = tempfile.mkdtemp(prefix="lodforge-work-")
+    sj.point_coverage(spark, sj.stream_table(spark, scattered, "points", 3), tb.read_footprints_table(spark, sf01), work)
+    assert os.path.isdir(f"{work}/checkpoint/offsets") and not os.path.exists(f"{work}/checkpoint/state")
+
+
 def test_feature_upserts_equal_batch(spark, sf01, scattered):
     work = tempfile.mkdtemp(prefix="lodforge-work-")
     got = sj.feature_upserts(spark, sj.stream_table(spark, scattered, "city_features", 1), work)
