@@ -2,6 +2,7 @@
 
 import pytest
 
+from lodforge.operators import crop as cr
 from lodforge.sources import tables as tb
 
 
@@ -28,3 +29,9 @@ def test_more_points_get_more_partitions(spark, sf001, settings, monkeypatch):
     settings(name, "100000")
     tb.read_points_table(spark, sf001)
     assert spark.conf.get(name) == "100000"
+
+
+def test_copies_are_sought_after_the_shuffle(spark, sf001, capsys):
+    cr.distinct_clean_points(tb.read_points_table(spark, sf001)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
