@@ -1,7 +1,9 @@
 """Tasks must not grow with the input."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from lodforge.operators import classify as cl
 from lodforge.operators import crop as cr
 from lodforge.sources import tables as tb
 
@@ -35,3 +37,14 @@ def test_copies_are_sought_after_the_shuffle(spark, sf001, capsys):
     cr.distinct_clean_points(tb.read_points_table(spark, sf001)).explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_points_of_one_building_are_classified_by_many_tasks(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    points = spark.range(1000).select(
+        F.lit("b").alias("bid"), F.lit("A").alias("source"), F.col("id").cast("double").alias("x"), F.lit(0.0).alias("y"),
+        F.col("id").cast("double").alias("z"), F.lit(True).alias("inside"), F.lit(1).alias("return_number"), F.lit(1).alias("number_of_returns"))
+    got = cl.point_features(points)
+    assert got.select(F.spark_partition_id()).distinct().count() > 1
+    assert got.filter("dz_low = z AND dz_high = 999 - z").count() == got.count() == 1000
