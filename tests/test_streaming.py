@@ -49,6 +49,13 @@ def test_point_coverage_keeps_no_state_of_all_points(spark, sf01, scattered):
     assert os.path.isdir(f"{work}/checkpoint/offsets") and not os.path.exists(f"{work}/checkpoint/state")
 
 
+def test_registry_changes_write_each_occurrence_once(spark, scattered):
+    """A state of all buildings would be written anew, by every task, with each file."""
+    work = tempfile.mkdtemp(prefix="lodforge-work-")
+    sj.registry_changes(spark, sj.stream_table(spark, scattered, "footprints", 1), work)
+    assert os.path.isdir(f"{work}/checkpoint/offsets") and not os.path.exists(f"{work}/checkpoint/state")
+
+
 def test_feature_upserts_equal_batch(spark, sf01, scattered):
     work = tempfile.mkdtemp(prefix="lodforge-work-")
     got = sj.feature_upserts(spark, sj.stream_table(spark, scattered, "city_features", 1), work)
