@@ -11,6 +11,7 @@ import pytest
 import bruteforce as bf
 from data_folder import data_root
 from lodforge.operators import coverage as cov
+from lodforge.operators import crop as cr
 from lodforge.plans import coverage as pc
 
 
@@ -124,3 +125,14 @@ def test_measures_per_survey_are_not_broadcast(spark, sf001):
         table.write.format("noop").mode("overwrite").save()
         joins = re.findall(r"BroadcastHashJoin \[bid\S*, (?:lidar_)?source", table._jdf.queryExecution().executedPlan().toString())
         assert not joins
+
+
+def test_cells_hold_only_edges_that_count(spark):
+    """A point meets the edges near its cell and those to the right of it, not the whole outline."""
+    corners = [(0.0, 0.0), (100.0, 0.0), (100.0, 100.0), (0.0, 100.0)]
+    ends = [sorted(e, key=lambda p: (p[1], p[0])) for e in zip(corners, corners[1:] + corners[:1])]
+    bld = spark.createDataFrame([("a", 0.0, 0.0, 100.0, 100.0, [(*a, *b) for a, b in ends])], (
+        "bid string, min_x double, min_y double, max_x double, max_y double, "
+        "edges array<struct<ax: double, ay: double, bx: double, by: double>>"))
+    count = {(r.gx, r.gy): len(r.edges) for r in cr.building_cells(bld).collect()}
+    assert count[5, 5] == 1 and count[0, 5] == 2 and count[5, 0] == 2 and count[0, 0] == 3 and count[10, 5] == 1
