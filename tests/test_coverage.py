@@ -13,6 +13,7 @@ from data_folder import data_root
 from lodforge.operators import coverage as cov
 from lodforge.operators import crop as cr
 from lodforge.plans import coverage as pc
+from lodforge.plans import reconstruction as prc
 
 
 def _table(d, name):
@@ -136,3 +137,10 @@ def test_cells_hold_only_edges_that_count(spark):
         "edges array<struct<ax: double, ay: double, bx: double, by: double>>"))
     count = {(r.gx, r.gy): len(r.edges) for r in cr.building_cells(bld).collect()}
     assert count[5, 5] == 1 and count[0, 5] == 2 and count[5, 0] == 2 and count[0, 0] == 3 and count[10, 5] == 1
+
+
+def test_parts_are_cut_once_to_clip_the_ground(spark, sf001, monkeypatch):
+    calls, cut = [], prc.rc.lod13_parts
+    monkeypatch.setattr(prc.rc, "lod13_parts", lambda *a, **k: calls.append(a) or cut(*a, **k))
+    assert prc.clip_ground(spark, sf001).count() > 0
+    assert len(calls) == 1
