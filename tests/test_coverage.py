@@ -144,3 +144,17 @@ def test_parts_are_cut_once_to_clip_the_ground(spark, sf001, monkeypatch):
     monkeypatch.setattr(prc.rc, "lod13_parts", lambda *a, **k: calls.append(a) or cut(*a, **k))
     assert prc.clip_ground(spark, sf001).count() > 0
     assert len(calls) == 1
+
+
+def test_random_planes_look_up_only_neighbours_in_triples(spark, sf001, monkeypatch):
+    """Fifty neighbours per point would be ranked to keep two of them."""
+    asked = []
+
+    def few(points, k):
+        asked.append(k)
+        raise InterruptedError
+
+    monkeypatch.setattr(prc.rc, "knn", few)
+    with pytest.raises(InterruptedError):
+        prc.detect_planes_ransac(spark, sf001)
+    assert asked == [5]
